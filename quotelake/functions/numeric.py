@@ -59,7 +59,7 @@ def ratio_minus_one(num: Column, den: Column) -> Column:
 # feed sequence number; equal numbers are broken by load time. Packing both into
 # one DECIMAL(38,0) keeps min_by/max_by on the hash aggregate path (a struct key
 # would force a sort-based aggregate).
-_SEQ_SCALE = F.lit(10 ** 16).cast("decimal(38,0)")
+_SEQ_SCALE = 10 ** 16
 _MICROS_SHIFT = 5 * 10 ** 15        # keeps load times from 1811 to 2286 inside [0, 1e16)
 _MICROS_TOP = 10 ** 16 - 1
 
@@ -71,7 +71,7 @@ def epoch_micros(ts: Column) -> Column:
 
 def latest_first_key(seq: Column, loaded_at: Column | None) -> Column:
     """Orders by ``seq`` ascending, then by load time descending (for min_by)."""
-    base = seq.cast("decimal(38,0)") * _SEQ_SCALE
+    base = seq.cast("decimal(38,0)") * F.lit(_SEQ_SCALE).cast("decimal(38,0)")
     if loaded_at is None:
         return base
     return base + (F.lit(_MICROS_TOP) - (epoch_micros(loaded_at) + F.lit(_MICROS_SHIFT)))
@@ -79,7 +79,7 @@ def latest_first_key(seq: Column, loaded_at: Column | None) -> Column:
 
 def latest_last_key(seq: Column, loaded_at: Column | None) -> Column:
     """Orders by ``seq`` ascending, then by load time ascending (for max_by)."""
-    base = seq.cast("decimal(38,0)") * _SEQ_SCALE
+    base = seq.cast("decimal(38,0)") * F.lit(_SEQ_SCALE).cast("decimal(38,0)")
     if loaded_at is None:
         return base
     return base + (epoch_micros(loaded_at) + F.lit(_MICROS_SHIFT))

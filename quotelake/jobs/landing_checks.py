@@ -41,15 +41,6 @@ SELECT quote_date AS "Date", ticker AS "Ticker", open_price AS "Open", high_pric
 FROM quotes QUALIFY row_number() OVER (PARTITION BY ticker, seq ORDER BY loaded_at DESC) = 1
 """
 
-LATE_ARRIVALS_SQL = """
-SELECT ticker AS "Ticker", CAST(year(quote_date) AS INT) AS "Year", CAST(month(quote_date) AS INT) AS "Month",
-       COUNT(*) AS "Rows",
-       COUNT(*) FILTER (WHERE loaded_at >= CAST(quote_date AS TIMESTAMP) + INTERVAL 4 DAY) AS "LateRows",
-       CAST(MAX(floor(epoch(loaded_at - CAST(quote_date AS TIMESTAMP)) / 86400)) AS INT) AS "MaxDelayDays"
-FROM quotes WHERE quote_date IS NOT NULL GROUP BY 1, 2, 3
-"""
-
-
 def _inputs(spark: SparkSession, data_dir: str):
     return read_quote_lines(spark, data_dir), read_manifest(spark, data_dir)
 

@@ -73,23 +73,27 @@ def typed_fields() -> list:
     return out
 
 
-def with_listing(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Data lines of listed files, with ``Ticker`` (verbatim) and ``Seq``."""
-    files = listed_files(manifest)
+def with_listing(lines: DataFrame, manifest: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Data lines of listed files, with ``Ticker`` (verbatim) and ``Seq``.
+
+    ``files`` may pass the result of ``listed_files(manifest)`` computed once,
+    so that repeated loads (stream batches) reuse the same file ranks.
+    """
+    files = files if files is not None else listed_files(manifest)
     return (data_lines(lines)
             .join(files, "file_name", "inner")
             .withColumn("Seq", F.shiftleft(F.col("FileRank"), _LINE_BITS) + F.col("line_no"))
             .drop("FileRank"))
 
 
-def parse_landing(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def parse_landing(lines: DataFrame, manifest: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Bronze rows of the listed landing files, typed by position.
 
     Line 1 is a header and empty lines are skipped; every other line gives one
     row, repeated lines included. Missing fields are NULL and extra fields are
     ignored; ``Ticker`` is the manifest's, case and spaces kept.
     """
-    listed = with_listing(lines, manifest)
+    listed = with_listing(lines, manifest, files)
     return (listed
             .select("*", *split_line())
             .select(*typed_fields(), "Ticker", "Seq",
