@@ -75,6 +75,31 @@ SELECT t AS "Ticker", MIN(d) AS "StartDate", MAX(d) AS "EndDate",
 FROM b GROUP BY t
 """
 
+ANNUAL_VOLATILITY_RANK_SQL = f"""
+WITH r AS ({RETURNS_SQL}),
+v AS (SELECT CAST(year(d) AS INT) AS y, t, stddev_samp(ret) * sqrt(252) AS av FROM r
+      GROUP BY 1, 2 HAVING COUNT(ret) >= 20)
+SELECT y AS "Year", t AS "Ticker", av AS "AnnualizedVolatility",
+       CAST(row_number() OVER (PARTITION BY y ORDER BY av DESC NULLS LAST, t) AS INT) AS "Rank"
+FROM v
+"""
+
+TOP_MONTHLY_MOVERS_SQL = f"""
+WITH m AS (
+  SELECT CAST(year(d) AS INT) AS y, CAST(month(d) AS INT) AS mo, t,
+         CASE WHEN first(o ORDER BY d) <> 0
+              THEN CAST(first(c ORDER BY d DESC) AS DOUBLE) / CAST(first(o ORDER BY d) AS DOUBLE) - 1 END AS pr
+  FROM ({RETURNS_SQL}) GROUP BY 1, 2, 3),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY y, mo ORDER BY pr DESC, t) AS top,
+            row_number() OVER (PARTITION BY y, mo ORDER BY pr ASC, t) AS bottom
+  FROM m WHERE pr IS NOT NULL)
+SELECT y AS "Year", mo AS "Month", 'top' AS "Direction", CAST(top AS INT) AS "Rank", t AS "Ticker", pr AS "PeriodReturn"
+FROM k WHERE top <= 10
+UNION ALL
+SELECT y, mo, 'bottom', CAST(bottom AS INT), t, pr FROM k WHERE bottom <= 10
+"""
+
 RANGE_START, RANGE_END = "2020-01-01", "2023-12-31"
 
 

@@ -66,6 +66,23 @@ FROM quotes WHERE quote_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+TICKER_COVERAGE_SQL = """
+WITH days AS (SELECT DISTINCT quote_date AS d FROM quotes WHERE quote_date IS NOT NULL),
+s AS (SELECT ticker, MIN(quote_date) AS f, MAX(quote_date) AS l, COUNT(DISTINCT quote_date) AS n
+      FROM quotes GROUP BY ticker)
+SELECT ticker AS "Ticker", f AS "FirstDate", l AS "LastDate", n AS "TradingDays",
+       COALESCE((SELECT COUNT(*) FROM days WHERE d BETWEEN f AND l), 0) - n AS "MissingDays"
+FROM s
+"""
+
+MISSING_TRADING_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT quote_date AS d FROM quotes WHERE quote_date IS NOT NULL),
+s AS (SELECT ticker, MIN(quote_date) AS f, MAX(quote_date) AS l FROM quotes WHERE quote_date IS NOT NULL GROUP BY ticker)
+SELECT s.ticker AS "Ticker", days.d AS "Date" FROM s JOIN days ON days.d BETWEEN s.f AND s.l
+WHERE NOT EXISTS (SELECT 1 FROM quotes q WHERE q.ticker = s.ticker AND q.quote_date = days.d)
+"""
+
+
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and trading day: total volume, mean open/close, high and low."""
     return B.daily_trend(read_quotes(spark, data_dir)).select(*B.TREND_COLUMNS)
