@@ -65,8 +65,15 @@ _MICROS_TOP = 10 ** 16 - 1
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, without time-zone shifts."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, read as wall-clock time.
+
+    Built from calendar fields so no session time zone (and no daylight-saving
+    gap) is involved.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(ts).cast("bigint") * F.lit(3_600_000_000) + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+             + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint"))
+    return day + clock
 
 
 def latest_first_key(seq: Column, loaded_at: Column | None) -> Column:
