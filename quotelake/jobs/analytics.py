@@ -100,6 +100,63 @@ UNION ALL
 SELECT y, mo, 'bottom', CAST(bottom AS INT), t, pr FROM k WHERE bottom <= 10
 """
 
+ADJUSTED_RETURNS_SQL = """
+WITH b AS (
+  SELECT quote_date AS d, ticker AS t, first(adj_close ORDER BY seq DESC, loaded_at DESC) AS a
+  FROM quotes WHERE quote_date IS NOT NULL GROUP BY quote_date, ticker),
+r AS (SELECT *, lag(a) OVER (PARTITION BY t ORDER BY d) AS pa FROM b)
+SELECT CAST(year(d) AS INT) AS "Year", CAST(month(d) AS INT) AS "Month", t AS "Ticker",
+       AVG(CASE WHEN pa <> 0 THEN CAST(a AS DOUBLE) / CAST(pa AS DOUBLE) - 1 END) AS "MeanDailyReturn",
+       stddev_samp(CASE WHEN pa <> 0 THEN CAST(a AS DOUBLE) / CAST(pa AS DOUBLE) - 1 END) AS "ReturnVolatility"
+FROM r GROUP BY 1, 2, 3
+"""
+
+MONTHLY_RETURN_REPORT_SQL = f"""
+WITH r AS ({RETURNS_SQL})
+SELECT CAST(year(d) AS INT) AS "Year", CAST(month(d) AS INT) AS "Month", t AS "Ticker", COUNT(*) AS "TradingDays",
+       CAST(SUM(c) / COUNT(c) AS DECIMAL(38,10)) AS "AverageROI",
+       CAST(stddev_samp(CAST(c AS DOUBLE)) AS DECIMAL(38,10)) AS "Volatility",
+       AVG(ret) AS "MeanDailyReturn",
+       CASE WHEN first(o ORDER BY d) <> 0 THEN CAST(first(c ORDER BY d DESC) AS DOUBLE) / CAST(first(o ORDER BY d) AS DOUBLE) - 1 END
+         AS "PeriodReturn",
+       stddev_samp(ret) AS "ReturnVolatility", stddev_samp(ret) * sqrt(252) AS "AnnualizedVolatility"
+FROM r GROUP BY 1, 2, 3
+"""
+
+MOVING_AVERAGE_CLOSE_SQL = f"""
+WITH r AS ({RETURNS_SQL})
+SELECT d AS "Date", t AS "Ticker", c AS "Close",
+       CASE WHEN row_number() OVER w >= 20
+            THEN AVG(CAST(c AS DOUBLE)) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS "Sma20",
+       CASE WHEN row_number() OVER w >= 50
+            THEN AVG(CAST(c AS DOUBLE)) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END AS "Sma50"
+FROM r WINDOW w AS (PARTITION BY t ORDER BY d)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH r AS ({RETURNS_SQL})
+SELECT d AS "Date", t AS "Ticker",
+       CASE WHEN row_number() OVER w >= 20
+            THEN stddev_samp(ret) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS "Vol20"
+FROM r WINDOW w AS (PARTITION BY t ORDER BY d)
+"""
+
+EQUAL_WEIGHT_INDEX_SQL = f"""
+WITH r AS ({RETURNS_SQL}),
+m AS (SELECT d, COUNT(ret) AS n, AVG(ret) AS mr FROM r GROUP BY d),
+f AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY d) = 1 THEN 0.0 ELSE ln(1 + COALESCE(mr, 0)) END AS lf FROM m)
+SELECT d AS "Date", n AS "Tickers", mr AS "MeanReturn", 100 * exp(SUM(lf) OVER (ORDER BY d)) AS "IndexLevel" FROM f
+"""
+
+SUMMARY_ROLLUP_SQL = f"""
+WITH r AS ({RETURNS_SQL})
+SELECT CASE GROUPING(t, year(d), month(d)) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'ticker' END AS "Level",
+       t AS "Ticker", CAST(year(d) AS INT) AS "Year", CAST(month(d) AS INT) AS "Month", COUNT(*) AS "Bars",
+       CAST(SUM(c) / COUNT(c) AS DECIMAL(38,10)) AS "MeanClose",
+       CAST(stddev_samp(CAST(c AS DOUBLE)) AS DECIMAL(38,10)) AS "CloseStdDev"
+FROM r GROUP BY GROUPING SETS ((t, year(d), month(d)), (t, year(d)), (t))
+"""
+
 RANGE_START, RANGE_END = "2020-01-01", "2023-12-31"
 
 

@@ -41,6 +41,31 @@ SELECT quote_date AS "Date", ticker AS "Ticker", open_price AS "Open", high_pric
 FROM quotes QUALIFY row_number() OVER (PARTITION BY ticker, seq ORDER BY loaded_at DESC) = 1
 """
 
+RESTATED_QUOTES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM quotes),
+g AS (SELECT ticker, seq, COUNT(*) AS n, arg_min(close_price, loaded_at) AS fc, arg_max(close_price, loaded_at) AS lc,
+             MIN(loaded_at) AS fl, MAX(loaded_at) AS ll, arg_max(quote_date, loaded_at) AS qd,
+             arg_max(source_file, loaded_at) AS lf
+      FROM d GROUP BY ticker, seq HAVING COUNT(*) >= 2)
+SELECT ticker AS "Ticker", seq AS "Seq", qd AS "Date", n AS "Deliveries", fc AS "FirstClose", lc AS "LatestClose",
+       fl AS "FirstLoadedAt", ll AS "LatestLoadedAt", lf AS "LatestFile" FROM g
+"""
+
+FILE_INGEST_REPORT_SQL = """
+WITH f AS (
+  SELECT file_name, COUNT(*) FILTER (WHERE line_no <> 1 AND line <> '') AS n,
+         MIN(CASE WHEN line_no <> 1 AND line <> '' AND regexp_full_match(split_part(line, ',', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_cast(split_part(line, ',', 1) AS DATE) END) AS fd,
+         MAX(CASE WHEN line_no <> 1 AND line <> '' AND regexp_full_match(split_part(line, ',', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_cast(split_part(line, ',', 1) AS DATE) END) AS ld
+  FROM quote_lines GROUP BY file_name)
+SELECT COALESCE(f.file_name, m.file_name) AS "FileName", m.file_name IS NOT NULL AS "Listed",
+       f.file_name IS NOT NULL AS "Arrived", m.ticker AS "Ticker", COALESCE(f.n, 0) AS "DataLines",
+       f.fd AS "FirstDate", f.ld AS "LastDate", f.file_name IS NOT NULL AND COALESCE(f.n, 0) = 0 AS "HeaderOnly"
+FROM f FULL JOIN feed_manifest m ON f.file_name = m.file_name
+"""
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return read_quote_lines(spark, data_dir), read_manifest(spark, data_dir)
 

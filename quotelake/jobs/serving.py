@@ -46,6 +46,15 @@ FROM summary_snapshots WHERE run_id = (SELECT MAX(run_id) FROM summary_snapshots
 """
 
 
+GOLD_SNAPSHOT_AS_OF_SQL = """
+WITH r AS (SELECT MAX(run_id) AS run_id FROM summary_snapshots
+           WHERE strptime(run_id, '%Y-%m-%d-%H-%M-%S') <= TIMESTAMP '2024-09-15 00:00:00')
+SELECT DISTINCT s.run_id AS "RunId", summary_year AS "Year", summary_month AS "Month", ticker AS "Ticker",
+       average_roi AS "AverageROI", volatility AS "Volatility", currency AS "Currency"
+FROM summary_snapshots s JOIN r ON s.run_id = r.run_id
+"""
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_snapshots(spark, data_dir)
 
