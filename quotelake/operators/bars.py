@@ -21,6 +21,11 @@ TREND_COLUMNS = ["Date", "Ticker", "TotalMarketVolume", "MarketOpening", "Market
 VALIDITY_COLUMNS = ["IsActive", "Version", "ValidFrom", "ValidTo"]
 
 
+def normalize_prices(quotes: DataFrame) -> DataFrame:
+    """Cast Open, High, Low and Close to DECIMAL(38,10); NULL where a value does not fit."""
+    return quotes.withColumns({c: N.to_price(F.col(c)) for c in ("Open", "High", "Low", "Close")})
+
+
 def _order_keys(quotes: DataFrame):
     loaded = F.col("LoadedAt") if "LoadedAt" in quotes.columns else None
     return (N.latest_first_key(F.col("Seq"), loaded), N.latest_last_key(F.col("Seq"), loaded))

@@ -146,6 +146,18 @@ def input_presence_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:
             .select("Ticker", "ListedFiles", "MissingFiles"))
 
 
+class MissingInputs(RuntimeError):
+    """Raised when a manifest ticker has no data line in any of its files."""
+
+
+def require_inputs(manifest: DataFrame, lines: DataFrame) -> None:
+    """Fail when any manifest ticker has no data line; the message lists them (at most 100 shown)."""
+    missing = input_presence_check(manifest, lines)
+    shown = [r["Ticker"] for r in missing.select("Ticker").limit(100).collect()]
+    if shown:
+        raise MissingInputs(f"tickers without input: {shown}")
+
+
 def unlisted_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Landing files that arrived but are in no manifest entry."""
     return (file_line_stats(lines)

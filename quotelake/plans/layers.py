@@ -75,3 +75,9 @@ def write_validated(validated: DataFrame, root: str) -> tuple[str, str]:
     write_table(clean, clean_path)
     write_table(rejected, quarantine_path)
     return clean_path, quarantine_path
+
+
+def write_json_records(df: DataFrame, path: str) -> str:
+    """Write one JSON object per row; NULL values are written as ``null``, never dropped."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return path

@@ -55,15 +55,18 @@ def write_gold(asset: DataFrame, database: str) -> DataFrame:
 
 
 def full_refresh(lines: DataFrame, manifest: DataFrame, root: str, database: str,
-                 validate: bool = False) -> DataFrame:
+                 validate: bool = False, require_inputs: bool = False) -> DataFrame:
     """Landing files -> bronze -> both silver tables -> gold, each layer stored; returns gold.
 
     All listed files are read in one load, so no load overwrites another's
     rows. Every layer is a full overwrite from the one below, so a rerun (or a
     rerun after a stop at any layer) leaves the same four tables. With
-    ``validate`` only clean lines reach bronze.
+    ``validate`` only clean lines reach bronze; with ``require_inputs`` the
+    refresh stops before writing anything when a listed ticker has no data.
     """
     spark = lines.sparkSession
+    if require_inputs:
+        Q.require_inputs(manifest, lines)
     catalog.create_layer_tables(spark, root, database)
     if validate:
         checked = Q.validate_lines(lines, manifest).where(F.col("Reason").isNull())

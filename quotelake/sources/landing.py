@@ -100,3 +100,13 @@ def parse_landing(lines: DataFrame, manifest: DataFrame, files: DataFrame | None
                     F.col("file_name").alias("SourceFile"),
                     F.col("line_no").cast("int").alias("LineNo"))
             .select(*names(BRONZE)))
+
+
+def read_landing_files(spark: SparkSession, paths: str | list[str], manifest: DataFrame,
+                       root: str = "") -> DataFrame:
+    """Bronze rows straight from landing CSV files on any Hadoop filesystem, all files in one scan.
+
+    ``manifest`` maps each ``file_name`` (path relative to ``root``) to its
+    ticker; files it does not list are skipped.
+    """
+    return parse_landing(read_landing_text(spark, paths, root), manifest)

@@ -78,3 +78,16 @@ def read_bar_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_summary_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published monthly summaries, one snapshot per run."""
     return rename(read_table(spark, base_dir, "summary_snapshots"), SNAPSHOT_COLUMNS)
+
+
+def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.parquet`` file under ``root``, at any depth, as one frame.
+
+    Files with fewer columns are NULL-filled (schemas are merged by name);
+    files of other types are skipped. Folder names are not read as
+    partition values.
+    """
+    return (spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .option("mergeSchema", "true")
+            .parquet(root))
