@@ -97,8 +97,9 @@ def trend_silver(quotes: DataFrame) -> DataFrame:
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Each ticker's bar with the greatest non-NULL date."""
     dated = bars.where(F.col("Date").isNotNull())
-    latest = F.max_by(F.struct(*[c for c in BAR_COLUMNS if c not in ("Ticker",)]), F.col("Date"))
-    return (dated.groupBy("Ticker").agg(latest.alias("_b"))
-            .select("Ticker", "_b.*")
-            .select("Ticker", "Date", "OpeningPrice", "ClosingPrice", "HighPrice", "LowPrice",
-                    "AverageVolume"))
+    # Dates are unique within a ticker's bars, so per-column max_by picks one bar
+    # and every aggregate stays on the hash path.
+    values = ["OpeningPrice", "ClosingPrice", "HighPrice", "LowPrice", "AverageVolume"]
+    return (dated.groupBy("Ticker")
+            .agg(F.max("Date").alias("Date"), *[F.max_by(c, "Date").alias(c) for c in values])
+            .select("Ticker", "Date", *values))

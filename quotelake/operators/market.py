@@ -71,13 +71,21 @@ def ticker_coverage(quotes: DataFrame) -> DataFrame:
 
 
 def missing_trading_days(quotes: DataFrame) -> DataFrame:
-    """Per ticker, the market days within its first..last span on which it has no quote."""
-    days = market_days(quotes).select("Date")
-    spans = (quotes.where(F.col("Date").isNotNull()).groupBy("Ticker")
-             .agg(F.min("Date").alias("_first"), F.max("Date").alias("_last")))
-    expected = spans.join(F.broadcast(days), F.col("Date").between(F.col("_first"), F.col("_last")))
-    return (expected.select("Ticker", "Date")
-            .join(_ticker_days(quotes), ["Ticker", "Date"], "left_anti"))
+    """Per ticker, the market days within its first..last span on which it has no quote.
+
+    Output-sensitive: consecutive trading days of a ticker are compared by
+    their market-day numbers, and only gaps are expanded into the missing
+    days, so the work follows the number of gaps, not tickers times days.
+    """
+    days = market_days(quotes)
+    traded = _ticker_days(quotes).join(F.broadcast(days), "Date")
+    following = Window.partitionBy("Ticker").orderBy("DayIndex")
+    gaps = (traded.withColumn("_next", F.lead("DayIndex").over(following))
+            .where(F.col("_next") - F.col("DayIndex") > 1)
+            .select("Ticker", F.col("DayIndex").alias("_from"), "_next"))
+    missing = gaps.join(F.broadcast(days),
+                        (F.col("DayIndex") > F.col("_from")) & (F.col("DayIndex") < F.col("_next")))
+    return missing.select("Ticker", "Date")
 
 
 def late_arrivals(quotes: DataFrame, max_delay_days: int = 3) -> DataFrame:
