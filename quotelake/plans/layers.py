@@ -37,15 +37,19 @@ def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-def by_day(df: DataFrame, files_per_day: int = 1) -> DataFrame:
+def by_day(df: DataFrame, files_per_day: int = 1, tasks: int | None = None) -> DataFrame:
     """Cluster rows by trading day so each day is written as ``files_per_day`` files.
 
-    A salt spreads one busy day over several tasks instead of one.
+    A salt spreads one busy day over several tasks instead of one. The task
+    count is explicit (default: the session's shuffle partitions) so adaptive
+    execution does not merge the write into a few tasks that would then
+    create every day's file one after another.
     """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if files_per_day <= 1:
-        return df.repartition("Date")
+        return df.repartition(n, "Date")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-    return df.repartition("Date", salt)
+    return df.repartition(n, "Date", salt)
 
 
 def write_by_day(df: DataFrame, path: str, files_per_day: int = 1,
