@@ -25,7 +25,7 @@ SELECT quote_date AS "Date", ticker AS "Ticker",
        first(open_price ORDER BY seq, loaded_at DESC) AS "OpeningPrice",
        first(close_price ORDER BY seq DESC, loaded_at DESC) AS "ClosingPrice",
        MAX(high_price) AS "HighPrice", MIN(low_price) AS "LowPrice",
-       CAST(trunc(SUM(CAST(volume AS HUGEINT)) / COUNT(volume)) AS BIGINT) AS "AverageVolume"
+       CAST((SUM(CAST(volume AS HUGEINT)) - SUM(CAST(volume AS HUGEINT)) % COUNT(volume)) // COUNT(volume) AS BIGINT) AS "AverageVolume"
 FROM quotes GROUP BY quote_date, ticker
 """
 

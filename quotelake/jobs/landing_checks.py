@@ -34,6 +34,7 @@ FROM feed_manifest m LEFT JOIN f USING (file_name)
 GROUP BY m.ticker HAVING COALESCE(SUM(f.n), 0) = 0
 """
 
+# Reference SQL for the cleaned history (on exact ties of the latest load any row may win).
 QUOTE_DEDUP_SQL = """
 SELECT quote_date AS "Date", ticker AS "Ticker", open_price AS "Open", high_price AS "High",
        low_price AS "Low", close_price AS "Close", adj_close AS "AdjClose", volume AS "Volume",

@@ -23,6 +23,73 @@ RANGE_FIRST, RANGE_LAST = "2024-01-01", "2024-03-31"
 MERGE_LOADED_AT = "2025-02-01 00:00:00"
 
 
+# Reference SQL: the landing lines of listed files parsed by position (DuckDB).
+_PRICE = "CASE WHEN regexp_full_match(f[{i}], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[{i}] AS DECIMAL(38,10)) END"
+BRONZE_SQL = f"""
+WITH l AS (
+  SELECT q.file_name, q.line_no, m.ticker, string_split(q.line, ',') AS f
+  FROM quote_lines q JOIN feed_manifest m USING (file_name)
+  WHERE q.line_no <> 1 AND q.line <> '')
+SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS "Date",
+       ticker AS "Ticker",
+       {_PRICE.format(i=2)} AS "Open", {_PRICE.format(i=3)} AS "High", {_PRICE.format(i=4)} AS "Low",
+       {_PRICE.format(i=5)} AS "Close", {_PRICE.format(i=6)} AS "AdjClose",
+       CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS "Volume",
+       file_name AS "SourceFile", CAST(line_no AS INTEGER) AS "LineNo"
+FROM l
+"""
+
+BRONZE_UPSERT_SQL = f"""
+WITH n AS ({BRONZE_SQL}),
+k AS (SELECT DISTINCT "Date", "Ticker" FROM n WHERE "Date" IS NOT NULL)
+SELECT "Date", "Ticker", "Open", "High", "Low", "Close", "AdjClose", "Volume", "SourceFile" FROM n
+UNION ALL
+SELECT quote_date, ticker, open_price, high_price, low_price, close_price, adj_close, volume, source_file
+FROM quotes q WHERE NOT EXISTS (SELECT 1 FROM k WHERE k."Date" = q.quote_date AND k."Ticker" = q.ticker)
+"""
+
+MEDALLION_REFRESH_SQL = f"""
+WITH b AS ({BRONZE_SQL}),
+a AS (SELECT "Date" AS d, "Ticker" AS t, first("Close" ORDER BY "SourceFile" DESC, "LineNo" DESC) AS c
+      FROM b GROUP BY 1, 2)
+SELECT CAST(year(d) AS INT) AS "Year", CAST(month(d) AS INT) AS "Month", t AS "Ticker",
+       CAST(SUM(c) / COUNT(c) AS DECIMAL(38,10)) AS "AverageROI",
+       CAST(stddev_samp(CAST(c AS DOUBLE)) AS DECIMAL(38,10)) AS "Volatility"
+FROM a GROUP BY 1, 2, 3
+"""
+
+_QUOTE_ROWS = ('quote_date AS "Date", ticker AS "Ticker", open_price AS "Open", high_price AS "High", '
+               'low_price AS "Low", close_price AS "Close", adj_close AS "AdjClose", volume AS "Volume", '
+               'seq AS "Seq", source_file AS "SourceFile", loaded_at AS "LoadedAt"')
+
+BRONZE_PARTITIONED_WRITE_SQL = f"""
+SELECT {_QUOTE_ROWS} FROM quotes WHERE quote_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+"""
+
+BRONZE_COMPACTION_SQL = f"""
+SELECT {_QUOTE_ROWS} FROM quotes
+"""
+
+_SILVER_SQL = """
+SELECT quote_date AS "Date", ticker AS "Ticker",
+       first(open_price ORDER BY seq, loaded_at DESC) AS "OpeningPrice",
+       first(close_price ORDER BY seq DESC, loaded_at DESC) AS "ClosingPrice",
+       MAX(high_price) AS "HighPrice", MIN(low_price) AS "LowPrice",
+       CAST((SUM(CAST(volume AS HUGEINT)) - SUM(CAST(volume AS HUGEINT)) % COUNT(volume)) // COUNT(volume) AS BIGINT) AS "AverageVolume",
+       TRUE AS "IsActive", 1 AS "Version", quote_date AS "ValidFrom", DATE '2099-01-01' AS "ValidTo"
+FROM quotes WHERE {where} GROUP BY quote_date, ticker
+"""
+
+SILVER_TRANSFORM_SQL = _SILVER_SQL.format(where="TRUE")
+
+SILVER_BACKFILL_RANGE_SQL = (
+    _SILVER_SQL.format(where="quote_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'")
+    + " UNION ALL "
+    + _SILVER_SQL.format(where="loaded_at < TIMESTAMP '2024-06-30 00:00:00' AND "
+                               "(quote_date IS NULL OR quote_date NOT BETWEEN DATE '2024-01-01' AND DATE '2024-06-30')"))
+
+
 def _database() -> str:
     return f"quotelake_{uuid.uuid4().hex[:10]}"
 
