@@ -157,6 +157,29 @@ SELECT CASE GROUPING(t, year(d), month(d)) WHEN 0 THEN 'month' WHEN 1 THEN 'year
 FROM r GROUP BY GROUPING SETS ((t, year(d), month(d)), (t, year(d)), (t))
 """
 
+RETURN_OUTLIERS_SQL = f"""
+WITH r AS ({RETURNS_SQL}), p AS (SELECT *, lag(d) OVER (PARTITION BY t ORDER BY d) AS pd FROM r)
+SELECT d AS "Date", t AS "Ticker", pd AS "PrevDate", pc AS "PrevClose", c AS "Close", ret AS "DailyReturn"
+FROM p WHERE abs(ret) > 0.5
+"""
+
+MAX_DRAWDOWN_YEARLY_SQL = f"""
+WITH b AS (SELECT d, t, c, CAST(year(d) AS INT) AS y FROM ({RETURNS_SQL}) WHERE c > 0),
+p AS (SELECT *, MAX(c) OVER (PARTITION BY t, y ORDER BY d ROWS UNBOUNDED PRECEDING) AS pk FROM b),
+dd AS (SELECT *, 1 - CAST(c AS DOUBLE) / CAST(pk AS DOUBLE) AS x FROM p),
+m AS (SELECT t, y, MAX(x) AS mx FROM dd GROUP BY 1, 2),
+tr AS (SELECT dd.t, dd.y, m.mx, MIN(dd.d) AS td FROM dd JOIN m USING (t, y) WHERE dd.x = m.mx GROUP BY 1, 2, 3),
+tp AS (SELECT tr.*, dd.pk AS tpk FROM tr JOIN dd ON dd.t = tr.t AND dd.y = tr.y AND dd.d = tr.td)
+SELECT tp.t AS "Ticker", tp.y AS "Year", tp.mx AS "MaxDrawdown",
+       (SELECT MIN(d) FROM dd WHERE dd.t = tp.t AND dd.y = tp.y AND dd.c = tp.tpk AND dd.d <= tp.td) AS "PeakDate",
+       tp.td AS "TroughDate"
+FROM tp
+"""
+
+GOLD_SNAPSHOT_WRITE_SQL = f"""
+SELECT '2025-02-01-00-00-00' AS "RunId", * FROM ({GOLD_SQL})
+"""
+
 RANGE_START, RANGE_END = "2020-01-01", "2023-12-31"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import quality as Q
+from quotelake.jobs.medallion import BRONZE_SQL
 from quotelake.plans import layers
 from quotelake.session import new_work_dir
 from quotelake.sources.tables import read_manifest, read_quote_lines, read_quotes
@@ -67,6 +68,12 @@ FROM f FULL JOIN feed_manifest m ON f.file_name = m.file_name
 """
 
 
+QUOTE_FILE_PREVIEW_SQL = f"""
+SELECT "SourceFile", "LineNo", "Ticker", "Date", "Open", "High", "Low", "Close", "AdjClose", "Volume"
+FROM ({BRONZE_SQL}) QUALIFY row_number() OVER (PARTITION BY "SourceFile" ORDER BY "LineNo") <= 5
+"""
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return read_quote_lines(spark, data_dir), read_manifest(spark, data_dir)
 

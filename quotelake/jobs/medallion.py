@@ -26,9 +26,10 @@ MERGE_LOADED_AT = "2025-02-01 00:00:00"
 # Reference SQL: the landing lines of listed files parsed by position (DuckDB).
 _PRICE = "CASE WHEN regexp_full_match(f[{i}], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[{i}] AS DECIMAL(38,10)) END"
 BRONZE_SQL = f"""
-WITH l AS (
-  SELECT q.file_name, q.line_no, m.ticker, string_split(q.line, ',') AS f
-  FROM quote_lines q JOIN feed_manifest m USING (file_name)
+WITH m AS (SELECT file_name, ticker, row_number() OVER (ORDER BY file_name) AS r FROM feed_manifest),
+l AS (
+  SELECT q.file_name, q.line_no, m.ticker, m.r, string_split(q.line, ',') AS f
+  FROM quote_lines q JOIN m USING (file_name)
   WHERE q.line_no <> 1 AND q.line <> '')
 SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS "Date",
@@ -36,7 +37,7 @@ SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
        {_PRICE.format(i=2)} AS "Open", {_PRICE.format(i=3)} AS "High", {_PRICE.format(i=4)} AS "Low",
        {_PRICE.format(i=5)} AS "Close", {_PRICE.format(i=6)} AS "AdjClose",
        CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS "Volume",
-       file_name AS "SourceFile", CAST(line_no AS INTEGER) AS "LineNo"
+       (r << 31) + line_no AS "Seq", file_name AS "SourceFile", CAST(line_no AS INTEGER) AS "LineNo"
 FROM l
 """
 
@@ -59,6 +60,21 @@ SELECT CAST(year(d) AS INT) AS "Year", CAST(month(d) AS INT) AS "Month", t AS "T
 FROM a GROUP BY 1, 2, 3
 """
 
+MEDALLION_INCREMENTAL_REFRESH_SQL = f"""
+WITH n AS ({BRONZE_SQL}),
+k AS (SELECT DISTINCT "Date", "Ticker" FROM n WHERE "Date" IS NOT NULL),
+merged AS (
+  SELECT "Date" AS d, "Ticker" AS t, "Close" AS c, 1 AS side, "Seq" AS s, TIMESTAMP '2025-02-01' AS la FROM n
+  UNION ALL
+  SELECT quote_date, ticker, close_price, 0, seq, loaded_at FROM quotes q
+  WHERE NOT EXISTS (SELECT 1 FROM k WHERE k."Date" = q.quote_date AND k."Ticker" = q.ticker)),
+a AS (SELECT d, t, first(c ORDER BY s DESC, la DESC) AS c FROM merged GROUP BY 1, 2)
+SELECT CAST(year(d) AS INT) AS "Year", CAST(month(d) AS INT) AS "Month", t AS "Ticker",
+       CAST(SUM(c) / COUNT(c) AS DECIMAL(38,10)) AS "AverageROI",
+       CAST(stddev_samp(CAST(c AS DOUBLE)) AS DECIMAL(38,10)) AS "Volatility"
+FROM a GROUP BY 1, 2, 3
+"""
+
 _QUOTE_ROWS = ('quote_date AS "Date", ticker AS "Ticker", open_price AS "Open", high_price AS "High", '
                'low_price AS "Low", close_price AS "Close", adj_close AS "AdjClose", volume AS "Volume", '
                'seq AS "Seq", source_file AS "SourceFile", loaded_at AS "LoadedAt"')

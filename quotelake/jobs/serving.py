@@ -55,6 +55,24 @@ FROM summary_snapshots s JOIN r ON s.run_id = r.run_id
 """
 
 
+SNAPSHOT_DIFF_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM summary_snapshots ORDER BY run_id DESC LIMIT 2),
+o AS (SELECT DISTINCT summary_year, summary_month, ticker, average_roi, volatility FROM summary_snapshots
+      WHERE run_id = (SELECT MIN(run_id) FROM runs)),
+n AS (SELECT DISTINCT summary_year, summary_month, ticker, average_roi, volatility FROM summary_snapshots
+      WHERE run_id = (SELECT MAX(run_id) FROM runs))
+SELECT COALESCE(o.summary_year, n.summary_year) AS "Year", COALESCE(o.summary_month, n.summary_month) AS "Month",
+       COALESCE(o.ticker, n.ticker) AS "Ticker",
+       CASE WHEN o.ticker IS NULL THEN 'added' WHEN n.ticker IS NULL THEN 'removed' ELSE 'changed' END AS "Change",
+       o.average_roi AS "OldAverageROI", n.average_roi AS "NewAverageROI",
+       o.volatility AS "OldVolatility", n.volatility AS "NewVolatility"
+FROM o FULL JOIN n ON o.summary_year IS NOT DISTINCT FROM n.summary_year
+  AND o.summary_month IS NOT DISTINCT FROM n.summary_month AND o.ticker = n.ticker
+WHERE o.ticker IS NULL OR n.ticker IS NULL OR o.average_roi IS DISTINCT FROM n.average_roi
+   OR o.volatility IS DISTINCT FROM n.volatility
+"""
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_snapshots(spark, data_dir)
 
