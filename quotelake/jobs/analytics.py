@@ -176,10 +176,6 @@ SELECT tp.t AS "Ticker", tp.y AS "Year", tp.mx AS "MaxDrawdown",
 FROM tp
 """
 
-GOLD_SNAPSHOT_WRITE_SQL = f"""
-SELECT '2025-02-01-00-00-00' AS "RunId", * FROM ({GOLD_SQL})
-"""
-
 RANGE_START, RANGE_END = "2020-01-01", "2023-12-31"
 
 

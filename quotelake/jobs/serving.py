@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.jobs.analytics import gold_summary
+from quotelake.jobs.analytics import GOLD_SQL, gold_summary
 from quotelake.operators import serving as V
 from quotelake.plans import snapshots as P
 from quotelake.plans.layers import write_table
@@ -73,6 +73,11 @@ WHERE o.ticker IS NULL OR n.ticker IS NULL OR o.average_roi IS DISTINCT FROM n.a
 """
 
 
+GOLD_SNAPSHOT_WRITE_SQL = f"""
+SELECT '2025-02-01-00-00-00' AS "RunId", * FROM ({GOLD_SQL})
+"""
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_snapshots(spark, data_dir)
 
