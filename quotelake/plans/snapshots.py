@@ -8,6 +8,8 @@ column, so only that run's files are listed and read.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,7 @@ def list_runs(spark: SparkSession, store: str) -> list[str]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("RunId="):
-            runs.append(jvm.org.apache.hadoop.fs.Path.unescapePathName(name[len("RunId="):])
-                        if hasattr(jvm.org.apache.hadoop.fs.Path, "unescapePathName") else name[len("RunId="):])
+            runs.append(unquote(name[len("RunId="):]))
     return sorted(runs)
 
 

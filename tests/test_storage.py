@@ -100,6 +100,9 @@ def test_snapshot_store_replaces_only_its_run_and_retains_newest(spark):
     P.write_snapshot(df.union(df), store, "2024-02-01-00-00-00")
     assert P.read_run(spark, store, "2024-01-01-00-00-00").count() == 1
     assert P.read_run(spark, store, "2024-02-01-00-00-00").count() == 2
+    assert P.list_runs(spark, store) == ["2024-01-01-00-00-00", "2024-02-01-00-00-00", "2024-03-01-00-00-00"]
+    plan = P.read_run(spark, store, "2024-01-01-00-00-00")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(RunId" in plan
     table = f"snap_{uuid.uuid4().hex[:8]}"
     P.register_store(spark, store, table, "`Year` INT, `Month` INT, `Ticker` STRING, "
                      "`AverageROI` DECIMAL(38,10), `Volatility` DECIMAL(38,10)")
