@@ -56,15 +56,13 @@ def validate_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     typed = (listed.select("*", *landing.split_line())
              .select("*", *landing.typed_fields())
              .withColumn("_rule", _first_failing_rule()))
-    candidates = typed.where(F.col("_rule").isNull())
-    firsts = (candidates.groupBy(*_VALUE_KEY).agg(F.min("Seq").alias("_first_seq"))
+    firsts = (typed.where(F.col("_rule").isNull())
+              .groupBy(*_VALUE_KEY).agg(F.min("Seq").alias("_first_seq"))
               .select(*[F.col(c).alias(f"_k_{c}") for c in _VALUE_KEY], "_first_seq"))
-    cond = [F.col(c) == F.col(f"_k_{c}") for c in _VALUE_KEY]
-    dup = (candidates.select(*_VALUE_KEY, "Seq").join(firsts, cond, "inner")
-           .where(F.col("Seq") != F.col("_first_seq"))
-           .select(F.col("Seq").alias("_dup_seq")))
-    out = typed.join(dup, F.col("Seq") == F.col("_dup_seq"), "left")
-    reason = F.coalesce(F.col("_rule"), F.when(F.col("_dup_seq").isNotNull(), F.lit("duplicate")))
+    same_values = [F.col(c) == F.col(f"_k_{c}") for c in _VALUE_KEY]
+    out = typed.join(firsts, [F.col("_rule").isNull(), *same_values], "left")
+    later_copy = F.col("_first_seq").isNotNull() & (F.col("Seq") != F.col("_first_seq"))
+    reason = F.coalesce(F.col("_rule"), F.when(later_copy, F.lit("duplicate")))
     return out.select(F.col("file_name").alias("SourceFile"), F.col("line_no").cast("int").alias("LineNo"),
                       "Ticker", "Date", *PRICE_FIELDS, "Volume", "Seq",
                       F.col("line").alias("Line"), reason.alias("Reason"))
