@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def year_month(date: Column) -> list[Column]:
-    """Calendar ``Year`` and ``Month`` (1-12) of a date; NULL for a NULL date."""
-    return [F.year(date).alias("Year"), F.month(date).alias("Month")]
-
-
 def month_label(month: Column, year: Column) -> Column:
     """Unpadded ``month/year`` label such as ``3/2024``; NULL if either part is NULL."""
     return F.concat(month.cast("string"), F.lit("/"), year.cast("string"))

@@ -69,11 +69,19 @@ def drop_layer_tables(spark: SparkSession, database: str,
 
 
 def catalog_listing(spark: SparkSession, database: str) -> DataFrame:
-    """The database's tables with their locations, as a DataFrame."""
+    """The database's tables and their types, as a DataFrame."""
     rows = [(t.name, t.tableType) for t in spark.catalog.listTables(database)]
     return spark.createDataFrame(rows, "TableName string, TableType string")
 
 
+def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A layer table by name, columns in their declared order (partition columns included)."""
+    df = spark.table(f"{database}.{table}")
+    declared = [f.name for layer in LAYER_TABLES.values() for t, s in layer if t == table for f in s.fields]
+    ordered = [c for c in declared if c in df.columns] + [c for c in df.columns if c not in declared]
+    return df.select(*ordered)
+
+
 def _table_schema(spark: SparkSession, name: str) -> StructType:
     return spark.table(name).schema
 

@@ -22,9 +22,14 @@ def current_run_label(spark: SparkSession) -> str:
     return spark.range(1).select(run_label(F.current_timestamp()).alias("l")).first()["l"]
 
 
-def write_snapshot(df: DataFrame, store: str, run_id: str) -> None:
-    """Publish ``df`` as run ``run_id``; other runs are left untouched."""
+def write_snapshot(df: DataFrame, store: str, run_id: str | None = None) -> str:
+    """Publish ``df`` as run ``run_id`` (default: a label of the current time); other runs are untouched.
+
+    Returns the label written.
+    """
+    run_id = run_id or current_run_label(df.sparkSession)
     write_table(df.withColumn("RunId", F.lit(run_id)), store, ["RunId"], replace_partitions_only=True)
+    return run_id
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -89,3 +89,12 @@ def test_summary_rollup_levels(spark):
     assert counts == {"month": 3, "year": 2, "ticker": 2}
     aaa = rolled.where((F.col("Level") == "ticker") & (F.col("Ticker") == "AAA")).first()
     assert aaa.Bars == 4
+
+
+def test_silver_tables_carry_the_validity_stamp(spark):
+    import datetime as dt
+    for table in (B.asset_silver(quotes_small(spark)), B.trend_silver(quotes_small(spark))):
+        rows = table.collect()
+        assert len(rows) == 6
+        assert all(r.IsActive and r.Version == 1 and r.ValidFrom == r.Date and r.ValidTo == dt.date(2099, 1, 1)
+                   for r in rows)

@@ -58,6 +58,9 @@ def test_overwrite_rejects_unknown_columns_and_evolves_when_allowed(spark):
     assert spark.table(name).columns[-1] == "Currency"
     location = [r for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect() if r.col_name == "Location"][0].data_type
     assert location.endswith(f"{root}/{catalog.GOLD_TABLE}")
+    listing = {(r.TableName.lower(), r.TableType) for r in catalog.catalog_listing(spark, db).collect()}
+    assert listing == {(catalog.GOLD_TABLE.lower(), "EXTERNAL")}
+    assert catalog.read_table(spark, db, catalog.GOLD_TABLE).columns == [*S.GOLD_COLUMNS, "Currency"]
     catalog.drop_layer_tables(spark, db, ("gold",))
     assert not spark.catalog.databaseExists(db)
     assert os.path.isdir(f"{root}/{catalog.GOLD_TABLE}")
@@ -98,6 +101,8 @@ def test_snapshot_store_replaces_only_its_run_and_retains_newest(spark):
     for run in ("2024-01-01-00-00-00", "2024-02-01-00-00-00", "2024-03-01-00-00-00"):
         P.write_snapshot(df, store, run)
     P.write_snapshot(df.union(df), store, "2024-02-01-00-00-00")
+    now = P.write_snapshot(df, _fresh() + "/other")
+    assert len(now) == 19 and now[4] == "-"
     assert P.read_run(spark, store, "2024-01-01-00-00-00").count() == 1
     assert P.read_run(spark, store, "2024-02-01-00-00-00").count() == 2
     assert P.list_runs(spark, store) == ["2024-01-01-00-00-00", "2024-02-01-00-00-00", "2024-03-01-00-00-00"]
