@@ -116,10 +116,10 @@ def gold_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added, removed or changed between the two newest runs."""
     snaps = _snapshots(spark, data_dir)
-    runs = [r["RunId"] for r in snaps.select("RunId").distinct().orderBy(F.col("RunId").desc()).limit(2).collect()]
-    if len(runs) < 2:
-        runs = (runs * 2)[:2] if runs else [None, None]
-    return V.snapshot_diff(snaps, runs[1], runs[0])
+    newest = [r["RunId"] for r in snaps.select("RunId").distinct().orderBy(F.col("RunId").desc()).limit(2).collect()]
+    new_run = newest[0] if newest else None
+    old_run = newest[1] if len(newest) > 1 else new_run
+    return V.snapshot_diff(snaps, old_run, new_run)
 
 
 def snapshot_run_list(spark: SparkSession, data_dir: str) -> DataFrame:
