@@ -14,8 +14,6 @@ from quotelake.sources.tables import read_summary_snapshots
 
 SNAPSHOT_AS_OF = "2024-09-15 00:00:00"
 RETAINED_RUNS = 3
-# Label under which the summary of the quote history is published.
-PUBLISH_LABEL = "2025-02-01-00-00-00"
 
 SNAPSHOT_RUN_LIST_SQL = """
 WITH k AS (SELECT run_id, summary_year, summary_month, ticker, COUNT(*) AS n
@@ -73,8 +71,9 @@ WHERE o.ticker IS NULL OR n.ticker IS NULL OR o.average_roi IS DISTINCT FROM n.a
 """
 
 
+# The published rows; their RunId is the label of the run's start time, so it is not compared.
 GOLD_SNAPSHOT_WRITE_SQL = f"""
-SELECT '2025-02-01-00-00-00' AS "RunId", * FROM ({GOLD_SQL})
+SELECT * FROM ({GOLD_SQL})
 """
 
 
@@ -142,8 +141,8 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold summary of the quote history as a new run in a snapshot store."""
+    """Publish the gold summary of the quote history as a new run, labelled with the run's start time."""
     store = new_work_dir(spark, "gold_snapshot_write") + "/summaries"
-    P.write_snapshot(gold_summary(spark, data_dir), store, PUBLISH_LABEL)
-    return P.read_run(spark, store, PUBLISH_LABEL).select(
+    label = P.write_snapshot(gold_summary(spark, data_dir), store)
+    return P.read_run(spark, store, label).select(
         "RunId", "Year", "Month", "Ticker", "AverageROI", "Volatility")
