@@ -176,6 +176,19 @@ SELECT tp.t AS "Ticker", tp.y AS "Year", tp.mx AS "MaxDrawdown",
 FROM tp
 """
 
+ADJUSTMENT_EVENTS_SQL = """
+WITH b AS (
+  SELECT quote_date AS d, ticker AS t,
+         first(close_price ORDER BY seq DESC, loaded_at DESC) AS c,
+         first(adj_close ORDER BY seq DESC, loaded_at DESC) AS a
+  FROM quotes WHERE quote_date IS NOT NULL GROUP BY quote_date, ticker),
+f AS (SELECT *, CASE WHEN c <> 0 THEN CAST(a AS DOUBLE) / CAST(c AS DOUBLE) END AS k FROM b),
+p AS (SELECT *, lag(d) OVER (PARTITION BY t ORDER BY d) AS pd, lag(k) OVER (PARTITION BY t ORDER BY d) AS pk FROM f)
+SELECT t AS "Ticker", d AS "Date", pd AS "PrevDate", pk AS "PrevFactor", k AS "Factor",
+       k / pk - 1 AS "FactorChange"
+FROM p WHERE pk <> 0 AND abs(k / pk - 1) > 1e-4
+"""
+
 RANGE_START, RANGE_END = "2020-01-01", "2023-12-31"
 
 
@@ -257,3 +270,8 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th/50th/95th percentiles of daily returns per month."""
     return R.approx_return_quantiles(_bars(spark, data_dir))
+
+
+def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days where a ticker's adjusted-to-raw close factor moves: dividends and splits."""
+    return R.adjustment_events(_bars(spark, data_dir, with_adj_close=True))

@@ -248,3 +248,21 @@ def approx_return_quantiles(bars: DataFrame, accuracy: int = 10000) -> DataFrame
             .agg(F.count(F.lit(1)).alias("Returns"), q.alias("_q"))
             .select("Year", "Month", "Returns", F.col("_q")[0].alias("P05"),
                     F.col("_q")[1].alias("P50"), F.col("_q")[2].alias("P95")))
+
+
+def adjustment_events(bars: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Bars where the adjustment factor (adjusted close over close) moves against the previous bar.
+
+    A change of the factor marks a distribution or a split that the adjusted
+    close accounts for. ``FactorChange`` is the factor over the previous
+    factor minus 1; bars with a missing or zero price on either side are
+    skipped, and only changes above ``tolerance`` in absolute value are kept.
+    """
+    w = _by_ticker()
+    factor = F.when(F.col("ClosingPrice") != 0, F.col("AdjClose").cast("double") / F.col("ClosingPrice").cast("double"))
+    steps = (bars.withColumn("Factor", factor)
+             .withColumn("PrevDate", F.lag("Date").over(w))
+             .withColumn("PrevFactor", F.lag("Factor").over(w))
+             .withColumn("FactorChange", N.ratio_minus_one(F.col("Factor"), F.col("PrevFactor"))))
+    return (steps.where(F.abs("FactorChange") > F.lit(tolerance))
+            .select("Ticker", "Date", "PrevDate", "PrevFactor", "Factor", "FactorChange"))
