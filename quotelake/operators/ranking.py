@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from quotelake.session import ensure_checkpoint_dir
 
-_POS_BITS = 33   # monotonically_increasing_id keeps the row's position in its low 33 bits
-
 
 def ranked(df: DataFrame, group_by: list[str], order_by: list[Column], name: str,
            num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based row number within ``group_by`` following ``order_by``.
 
     ``group_by + order_by`` must identify rows uniquely; the numbering is then
-    deterministic. The range-partitioned, locally numbered rows are
-    checkpointed once so that counting and numbering read the same rows even
-    after a lost executor.
+    deterministic. Within a partition ``monotonically_increasing_id`` counts
+    up by one per row, so a row's place among its group's rows in that
+    partition is its id minus the group's first id there. The
+    range-partitioned, locally numbered rows are checkpointed once so that
+    counting and numbering read the same rows even after a lost executor.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -31,10 +31,8 @@ def ranked(df: DataFrame, group_by: list[str], order_by: list[Column], name: str
     keys = [F.col(c).asc_nulls_last() for c in group_by] + list(order_by)
     local = (df.repartitionByRange(n, *keys)
              .sortWithinPartitions(*keys)
-             .withColumn("_rid", F.monotonically_increasing_id())
-             .withColumn("_part", F.shiftrightunsigned("_rid", _POS_BITS))
-             .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
-             .drop("_rid")
+             .withColumn("_part", F.spark_partition_id())
+             .withColumn("_pos", F.monotonically_increasing_id())
              .checkpoint(eager=True))
     earlier = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (local.groupBy("_part", *group_by)
