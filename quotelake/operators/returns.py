@@ -123,19 +123,42 @@ def top_k(df: DataFrame, group_by: list[str], order_by: list[Column], k: int, na
             .drop("_salt", "_local"))
 
 
+def top_and_bottom_k(df: DataFrame, group_by: list[str], value: str, tie: str, k: int,
+                     salts: int = 64) -> DataFrame:
+    """The ``k`` highest and ``k`` lowest rows of each group by ``value`` (ties by ``tie`` ascending).
+
+    Returns the rows with ``Direction`` ('top' or 'bottom') and ``Rank``. Both
+    directions come from one pass: each salted split of a group keeps its
+    local top and bottom ``k``; every global top-``k`` row is among them, so
+    ranking the survivors gives exact global ranks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    high = [F.col(value).desc(), F.col(tie).asc()]
+    low = [F.col(value).asc(), F.col(tie).asc()]
+    local = Window.partitionBy(*group_by, "_salt")
+    final = Window.partitionBy(*group_by)
+    ranked_rows = (df.withColumn("_salt", salt)
+                   .withColumn("_lh", F.row_number().over(local.orderBy(*high)))
+                   .withColumn("_ll", F.row_number().over(local.orderBy(*low)))
+                   .where((F.col("_lh") <= k) | (F.col("_ll") <= k))
+                   .withColumn("_gh", F.row_number().over(final.orderBy(*high)))
+                   .withColumn("_gl", F.row_number().over(final.orderBy(*low))))
+    sides = F.explode(F.array(
+        F.when(F.col("_gh") <= k, F.struct(F.lit("top").alias("Direction"), F.col("_gh").alias("Rank"))),
+        F.when(F.col("_gl") <= k, F.struct(F.lit("bottom").alias("Direction"), F.col("_gl").alias("Rank")))))
+    return (ranked_rows.select(*df.columns, sides.alias("_side"))
+            .where(F.col("_side").isNotNull())
+            .select(*df.columns, "_side.Direction", "_side.Rank"))
+
+
 def top_monthly_movers(bars: DataFrame, k: int = 10) -> DataFrame:
     """Per month, the ``k`` highest and ``k`` lowest period returns (ties by ticker)."""
     monthly = (bars.groupBy(*_month_keys())
                .agg(period_return().alias("PeriodReturn"))
                .where(F.col("PeriodReturn").isNotNull()))
-    top = top_k(monthly, ["Year", "Month"],
-                [F.col("PeriodReturn").desc(), F.col("Ticker").asc()], k, "Rank")
-    bottom = top_k(monthly, ["Year", "Month"],
-                   [F.col("PeriodReturn").asc(), F.col("Ticker").asc()], k, "Rank")
-    cols = ["Year", "Month", "Direction", F.col("Rank").cast("int").alias("Rank"), "Ticker",
-            "PeriodReturn"]
-    return (top.withColumn("Direction", F.lit("top")).select(*cols)
-            .unionByName(bottom.withColumn("Direction", F.lit("bottom")).select(*cols)))
+    return (top_and_bottom_k(monthly, ["Year", "Month"], "PeriodReturn", "Ticker", k)
+            .select("Year", "Month", "Direction", F.col("Rank").cast("int").alias("Rank"), "Ticker",
+                    "PeriodReturn"))
 
 
 def range_return(bars: DataFrame, start: str, end: str) -> DataFrame:

@@ -40,6 +40,21 @@ def test_top_k_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_top_and_bottom_k_match_brute_force(spark):
+    rnd = random.Random(5)
+    rows = [(m, f"T{i:03d}", float(rnd.randint(-4, 4))) for m in (1, 2, 3) for i in range(150)]
+    df = spark.createDataFrame(rows, "m int, t string, r double")
+    got = sorted((r.m, r.Direction, r.Rank, r.t) for r in R.top_and_bottom_k(df, ["m"], "r", "t", 7, salts=5).collect())
+    expected = []
+    for m in (1, 2, 3):
+        members = [r for r in rows if r[0] == m]
+        high = sorted(members, key=lambda r: (-r[2], r[1]))[:7]
+        low = sorted(members, key=lambda r: (r[2], r[1]))[:7]
+        expected += [(m, "top", i + 1, r[1]) for i, r in enumerate(high)]
+        expected += [(m, "bottom", i + 1, r[1]) for i, r in enumerate(low)]
+    assert got == sorted(expected)
+
+
 def _snapshots(spark):
     rows = [  # two made-up runs; the later one holds a stale copy and a changed value
         ("2024-02-01-00-00-00", 2024, 1, "AAA", D(13), None, None, "f1"),
