@@ -148,3 +148,20 @@ def test_bar_stream_equals_batch_bars_over_on_time_rows(spark, small):
     assert _rows(bar_streams.read_summary(spark, f"{root}/store")) == _rows(S.monthly_summary(B.daily_bars(on_time)))
     late = spark.read.parquet(f"{root}/store/late")
     assert late.count() + on_time.count() == quotes.count()
+
+
+def test_partitioned_table_keeps_layout_and_prunes(spark, small):
+    from quotelake.jobs import medallion as jobs
+
+    rows = jobs.bronze_partitioned_write(spark, small)
+    files = rows.inputFiles()
+    assert files and all("Date=2024-01" in f or "Date=2024-02" in f or "Date=2024-03" in f for f in files)
+    db = [d.name for d in spark.catalog.listDatabases() if any(
+        t.name.lower() == "quotehistorybyday" for t in spark.catalog.listTables(d.name))][-1]
+    name = f"{db}.QuoteHistoryByDay"
+    location = [r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect() if r.col_name == "Location"][0]
+    catalog.overwrite_by_name(layers.by_day(read_quotes(spark, small)), name)
+    after = [r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect() if r.col_name == "Location"][0]
+    assert after == location
+    assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["Date"]
+    assert spark.table(name).count() == read_quotes(spark, small).count()
