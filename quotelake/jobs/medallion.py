@@ -150,7 +150,7 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "bronze_upsert")
     history, new_rows = _merged_inputs(spark, data_dir)
     path = f"{root}/history"
-    layers.write_by_day(history.select(*M.HISTORY_COLUMNS), path)
+    layers.write_by_day(M.as_history(history), path)
     M.upsert_history(path, new_rows)
     return layers.read_layer(spark, path, ["Date", "Ticker", "Open", "High", "Low", "Close",
                                            "AdjClose", "Volume", "SourceFile"])

@@ -18,8 +18,17 @@ from quotelake.plans import catalog, layers
 from quotelake.session import ensure_checkpoint_dir
 from quotelake.sources import landing
 
+# Stored quote history; LineNo is set for rows merged from landing files and
+# identifies the landing line a row came from.
 HISTORY_COLUMNS = ["Date", "Ticker", "Open", "High", "Low", "Close", "AdjClose", "Volume", "Seq",
-                   "SourceFile", "LoadedAt"]
+                   "SourceFile", "LoadedAt", "LineNo"]
+
+
+def as_history(quotes: DataFrame) -> DataFrame:
+    """Quote rows in the stored history layout (``LineNo`` NULL when unknown)."""
+    if "LineNo" not in quotes.columns:
+        quotes = quotes.withColumn("LineNo", F.lit(None).cast("int"))
+    return quotes.select(*HISTORY_COLUMNS)
 
 
 def load_bronze(lines: DataFrame, manifest: DataFrame, database: str) -> DataFrame:
@@ -81,20 +90,24 @@ def full_refresh(lines: DataFrame, manifest: DataFrame, root: str, database: str
 
 def new_history_rows(lines: DataFrame, manifest: DataFrame, loaded_at: str) -> DataFrame:
     """Rows parsed from newly landed files, in history layout, stamped with their load time."""
-    return (landing.parse_landing(lines, manifest)
-            .withColumn("LoadedAt", F.lit(loaded_at).cast("timestamp_ntz"))
-            .select(*HISTORY_COLUMNS))
+    return as_history(landing.parse_landing(lines, manifest)
+                      .withColumn("LoadedAt", F.lit(loaded_at).cast("timestamp_ntz")))
 
 
 def merge_rows(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert by ticker-day: new rows replace every stored row of the (Date, Ticker) they cover.
 
-    Stored rows with a NULL date are kept; new rows are all kept. Tickers
+    Stored rows with a NULL date are kept, unless they came from a landing
+    line that is merged again (same file and line number), so merging the
+    same files twice stores each line once. New rows are all kept. Tickers
     match exactly.
     """
     keys = new_rows.where(F.col("Date").isNotNull()).select("Date", "Ticker").distinct()
-    kept = history.join(keys, ["Date", "Ticker"], "left_anti")
-    return kept.select(*HISTORY_COLUMNS).unionByName(new_rows.select(*HISTORY_COLUMNS))
+    lines = new_rows.select("SourceFile", "LineNo").distinct()
+    kept = (as_history(history)
+            .join(keys, ["Date", "Ticker"], "left_anti")
+            .join(lines, ["SourceFile", "LineNo"], "left_anti"))
+    return kept.select(*HISTORY_COLUMNS).unionByName(as_history(new_rows))
 
 
 def upsert_history(history_path: str, new_rows: DataFrame) -> DataFrame:
@@ -144,7 +157,7 @@ def build_stored_layers(history: DataFrame, root: str) -> dict[str, str]:
     """Store a quote history by day, its asset silver by day and its gold by month under ``root``."""
     spark = history.sparkSession
     paths = {"history": f"{root}/history", "silver": f"{root}/silver", "gold": f"{root}/gold"}
-    layers.write_by_day(history.select(*HISTORY_COLUMNS), paths["history"])
+    layers.write_by_day(as_history(history), paths["history"])
     stored = layers.read_layer(spark, paths["history"], HISTORY_COLUMNS)
     layers.write_by_day(B.asset_silver(stored), paths["silver"])
     silver = layers.read_layer(spark, paths["silver"], schemas.names(schemas.ASSET_SILVER))

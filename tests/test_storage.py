@@ -72,13 +72,34 @@ def test_upsert_replaces_ticker_days_and_incremental_equals_full(spark, small):
     root = _fresh()
     paths = M.build_stored_layers(history, root)
     refreshed = _rows(M.incremental_refresh(paths, new_rows))
-    merged = M.merge_rows(history.select(*M.HISTORY_COLUMNS), new_rows)
+    merged = M.merge_rows(history, new_rows)
     assert _rows(layers.read_layer(spark, paths["history"], M.HISTORY_COLUMNS)) == _rows(merged)
     assert refreshed == _rows(S.monthly_summary(B.asset_silver(merged)))
     M.upsert_history(paths["history"], new_rows)
     assert _rows(layers.read_layer(spark, paths["history"], M.HISTORY_COLUMNS)) == _rows(merged)
 
 
+def test_merging_the_same_lines_twice_stores_them_once(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+    # Made-up history and landing rows; one new line has a date that did not parse.
+    history = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), "AAA", D(1), D(1), D(1), D(1), D(1), 5, 1, "old.csv", dt.datetime(2024, 1, 3)),
+         (None, "AAA", D(2), D(2), D(2), D(2), D(2), 5, 2, "old.csv", dt.datetime(2024, 1, 3))],
+        schemas.QUOTE_HISTORY)
+    new = M.as_history(spark.createDataFrame(
+        [(dt.date(2024, 1, 2), "AAA", D(3), D(3), D(3), D(3), D(3), 7, 9, "new.csv", dt.datetime(2025, 2, 1), 2),
+         (None, "AAA", D(4), D(4), D(4), D(4), D(4), 7, 10, "new.csv", dt.datetime(2025, 2, 1), 3)],
+        "Date date, Ticker string, Open decimal(38,10), High decimal(38,10), Low decimal(38,10), "
+        "Close decimal(38,10), AdjClose decimal(38,10), Volume bigint, Seq bigint, SourceFile string, "
+        "LoadedAt timestamp_ntz, LineNo int"))
+    once = M.merge_rows(history, new)
+    twice = M.merge_rows(once, new)
+    assert _rows(once) == _rows(twice)
+    assert sorted((r.SourceFile, r.Open) for r in once.collect()) == [
+        ("new.csv", D(3)), ("new.csv", D(4)), ("old.csv", D(2))]
+
+
 def test_day_layout_prunes_and_compaction_keeps_rows(spark, small):
     root = _fresh()
     quotes = read_quotes(spark, small)
