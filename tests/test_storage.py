@@ -186,3 +186,16 @@ def test_partitioned_table_keeps_layout_and_prunes(spark, small):
     assert after == location
     assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["Date"]
     assert spark.table(name).count() == read_quotes(spark, small).count()
+
+
+def test_dropping_one_layer_keeps_the_database_and_other_layers(spark):
+    root, db = _fresh(), f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_layer_tables(spark, root, db)
+    catalog.drop_layer_tables(spark, db, ("bronze",))
+    assert spark.catalog.databaseExists(db)
+    left = {t.name.lower() for t in spark.catalog.listTables(db)}
+    assert left == {catalog.ASSET_TABLE.lower(), catalog.TREND_TABLE.lower(), catalog.GOLD_TABLE.lower()}
+    catalog.create_layer_tables(spark, root, db)
+    assert len(spark.catalog.listTables(db)) == 4
+    catalog.drop_layer_tables(spark, db)
+    assert not spark.catalog.databaseExists(db)
