@@ -56,6 +56,21 @@ def read_run(spark: SparkSession, store: str, run_id: str) -> DataFrame:
     return read_store(spark, store).where(F.col("RunId") == F.lit(run_id))
 
 
+def current_run(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of the newest run in the store; only that run's folder is listed and read.
+
+    The newest label comes from the partition folder names, so no data file
+    is opened to find it. Stale copies of a row (same values, another file)
+    count once. An empty store gives an empty frame.
+    """
+    runs = list_runs(spark, store)
+    if not runs:
+        return spark.createDataFrame([], "Year int, Month int, Ticker string, AverageROI decimal(38,10), "
+                                         "Volatility decimal(38,10), RunId string")
+    rows = spark.read.parquet(f"{store}/RunId={runs[-1]}")
+    return rows.drop("FileName").dropDuplicates().withColumn("RunId", F.lit(runs[-1]))
+
+
 def register_store(spark: SparkSession, store: str, table: str, columns_ddl: str) -> None:
     """Register the store as an external catalog table partitioned by ``RunId``."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl}, `RunId` STRING) USING parquet "

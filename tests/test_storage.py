@@ -129,6 +129,10 @@ def test_snapshot_store_replaces_only_its_run_and_retains_newest(spark):
     assert P.list_runs(spark, store) == ["2024-01-01-00-00-00", "2024-02-01-00-00-00", "2024-03-01-00-00-00"]
     plan = P.read_run(spark, store, "2024-01-01-00-00-00")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(RunId" in plan
+    newest = P.current_run(spark, store)
+    assert newest.count() == 1 and newest.first().RunId == "2024-03-01-00-00-00"
+    assert all("RunId=2024-03-01-00-00-00" in f for f in newest.inputFiles())
+    assert P.current_run(spark, _fresh() + "/empty").count() == 0
     table = f"snap_{uuid.uuid4().hex[:8]}"
     P.register_store(spark, store, table, "`Year` INT, `Month` INT, `Ticker` STRING, "
                      "`AverageROI` DECIMAL(38,10), `Volatility` DECIMAL(38,10)")
