@@ -77,6 +77,25 @@ SELECT * FROM ({GOLD_SQL})
 """
 
 
+DASHBOARD_SLICE_SQL = """
+WITH cur AS (SELECT DISTINCT summary_year, summary_month, ticker, average_roi, volatility FROM summary_snapshots
+             WHERE run_id = (SELECT MAX(run_id) FROM summary_snapshots)),
+k AS (SELECT ticker, summary_year, summary_month FROM cur
+      WHERE ticker IS NOT NULL AND summary_year IS NOT NULL AND summary_month IS NOT NULL
+      ORDER BY ticker, summary_year, summary_month LIMIT 1)
+SELECT c.ticker AS "Ticker", c.summary_year AS "Year", c.summary_month AS "Month",
+       CAST(c.summary_month AS VARCHAR) || '/' || CAST(c.summary_year AS VARCHAR) AS "Label",
+       c.average_roi AS "AverageROI", c.volatility AS "Volatility"
+FROM cur c JOIN k ON c.ticker = k.ticker AND c.summary_year = k.summary_year AND c.summary_month = k.summary_month
+"""
+
+SNAPSHOT_RETENTION_SQL = """
+SELECT run_id AS "RunId", COUNT(*) AS "Rows" FROM summary_snapshots
+WHERE run_id IN (SELECT DISTINCT run_id FROM summary_snapshots ORDER BY run_id DESC LIMIT 3)
+GROUP BY run_id
+"""
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary_snapshots(spark, data_dir)
 

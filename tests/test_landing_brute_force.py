@@ -97,3 +97,20 @@ def test_validation_matches_python(spark, data_root, folder):
     validated = Q.validate_lines(read_quote_lines(spark, data_dir), read_manifest(spark, data_dir))
     got = {(r.SourceFile, r.LineNo): r.Reason for r in validated.collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejection_summary_matches_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    manifest, lines = _data_lines(spark, data_dir)
+    seen, counts = set(), {}
+    for r in lines:
+        why = reason(r.line)
+        if why is None:
+            key = (manifest[r.file_name], *parse(r.line))
+            why = "duplicate" if key in seen else None
+            seen.add(key)
+        k = (r.file_name, manifest[r.file_name], why or "clean")
+        counts[k] = counts.get(k, 0) + 1
+    summary = Q.rejection_summary(Q.validate_lines(read_quote_lines(spark, data_dir), read_manifest(spark, data_dir)))
+    assert {(r.SourceFile, r.Ticker, r.Reason): r.Lines for r in summary.collect()} == counts
