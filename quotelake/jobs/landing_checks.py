@@ -74,6 +74,45 @@ FROM ({BRONZE_SQL}) QUALIFY row_number() OVER (PARTITION BY "SourceFile" ORDER B
 """
 
 
+_DEC = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+VALIDATE_QUOTES_SQL = f"""
+WITH l AS (
+  SELECT q.file_name, q.line_no, m.ticker, string_split(q.line, ',') AS f
+  FROM quote_lines q JOIN feed_manifest m USING (file_name)
+  WHERE q.line_no <> 1 AND q.line <> ''),
+p AS (
+  SELECT *, len(f) AS n,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS d,
+         CASE WHEN regexp_full_match(f[2], {_DEC}) THEN TRY_CAST(f[2] AS DECIMAL(38,10)) END AS o,
+         CASE WHEN regexp_full_match(f[3], {_DEC}) THEN TRY_CAST(f[3] AS DECIMAL(38,10)) END AS h,
+         CASE WHEN regexp_full_match(f[4], {_DEC}) THEN TRY_CAST(f[4] AS DECIMAL(38,10)) END AS lo,
+         CASE WHEN regexp_full_match(f[5], {_DEC}) THEN TRY_CAST(f[5] AS DECIMAL(38,10)) END AS c,
+         CASE WHEN regexp_full_match(f[6], {_DEC}) THEN TRY_CAST(f[6] AS DECIMAL(38,10)) END AS a,
+         CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS v
+  FROM l),
+r AS (
+  SELECT *, CASE
+    WHEN n <> 7 OR (f[1] <> '' AND d IS NULL) OR (f[2] <> '' AND o IS NULL) OR (f[3] <> '' AND h IS NULL)
+         OR (f[4] <> '' AND lo IS NULL) OR (f[5] <> '' AND c IS NULL) OR (f[6] <> '' AND a IS NULL)
+         OR (f[7] <> '' AND v IS NULL) THEN 'malformed'
+    WHEN f[1] = '' OR f[2] = '' OR f[3] = '' OR f[4] = '' OR f[5] = '' OR f[6] = '' OR f[7] = '' THEN 'missing_value'
+    WHEN o <= 0 OR h <= 0 OR lo <= 0 OR c <= 0 OR a <= 0 THEN 'non_positive_price'
+    WHEN v < 0 THEN 'negative_volume'
+    WHEN lo > h OR o NOT BETWEEN lo AND h OR c NOT BETWEEN lo AND h THEN 'ohlc_order' END AS rule
+  FROM p)
+SELECT file_name AS "SourceFile", CAST(line_no AS INTEGER) AS "LineNo", ticker AS "Ticker",
+       COALESCE(rule, CASE WHEN row_number() OVER (PARTITION BY rule IS NULL, ticker, d, o, h, lo, c, a, v
+                                                   ORDER BY file_name, line_no) > 1 THEN 'duplicate' END) AS "Reason"
+FROM r
+"""
+
+REJECTION_SUMMARY_SQL = f"""
+SELECT "SourceFile", "Ticker", COALESCE("Reason", 'clean') AS "Reason", COUNT(*) AS "Lines"
+FROM ({VALIDATE_QUOTES_SQL}) GROUP BY 1, 2, 3
+"""
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return read_quote_lines(spark, data_dir), read_manifest(spark, data_dir)
 
