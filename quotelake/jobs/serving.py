@@ -77,6 +77,14 @@ SELECT * FROM ({GOLD_SQL})
 """
 
 
+SUMMARY_API_RECORDS_SQL = """
+SELECT summary_year AS "Year", summary_month AS "Month", ticker AS "Ticker",
+       CAST(to_json({'Year': summary_year, 'Month': summary_month, 'Ticker': ticker, 'AverageROI': average_roi,
+                     'Volatility': volatility, 'Currency': currency}) AS VARCHAR) AS "Record"
+FROM (SELECT DISTINCT summary_year, summary_month, ticker, average_roi, volatility, currency FROM summary_snapshots
+      WHERE run_id = (SELECT MAX(run_id) FROM summary_snapshots))
+"""
+
 DASHBOARD_SLICE_SQL = """
 WITH cur AS (SELECT DISTINCT summary_year, summary_month, ticker, average_roi, volatility FROM summary_snapshots
              WHERE run_id = (SELECT MAX(run_id) FROM summary_snapshots)),
