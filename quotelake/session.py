@@ -37,9 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     so that every executor can reach them.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get().rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
