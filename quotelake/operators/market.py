@@ -43,29 +43,38 @@ def approx_distinct_tickers_daily(quotes: DataFrame, rsd: float = 0.01) -> DataF
             .agg(F.approx_count_distinct("Ticker", rsd).alias("ApproxTickers")))
 
 
-def market_days(quotes: DataFrame) -> DataFrame:
-    """Distinct trading days with any quote, numbered in date order (``DayIndex``)."""
-    days = quotes.where(F.col("Date").isNotNull()).select("Date").distinct()
-    return days.withColumn("DayIndex", F.row_number().over(Window.orderBy("Date")))
+def ticker_days(quotes: DataFrame) -> DataFrame:
+    """Distinct (Ticker, Date) pairs, NULL dates included; the shared input of completeness checks."""
+    return quotes.select("Ticker", "Date").distinct()
+
 
+def market_days(days_of_tickers: DataFrame) -> DataFrame:
+    """Distinct trading days with any quote, numbered in date order (``DayIndex``).
 
-def _ticker_days(quotes: DataFrame) -> DataFrame:
-    return quotes.where(F.col("Date").isNotNull()).select("Ticker", "Date").distinct()
+    Takes ``ticker_days`` output. The numbering runs over one row per market
+    day, a set bounded by the calendar.
+    """
+    days = days_of_tickers.where(F.col("Date").isNotNull()).select("Date").distinct()
+    return days.withColumn("DayIndex", F.row_number().over(Window.orderBy("Date")))
 
 
 def ticker_coverage(quotes: DataFrame) -> DataFrame:
-    """Per ticker: first and last trading day, days traded, and market days missing in between."""
-    days = market_days(quotes)
-    spans = (quotes.groupBy("Ticker")
-             .agg(F.min("Date").alias("FirstDate"), F.max("Date").alias("LastDate")))
-    traded = _ticker_days(quotes).groupBy("Ticker").agg(F.count(F.lit(1)).alias("TradingDays"))
+    """Per ticker: first and last trading day, days traded, and market days missing in between.
+
+    Everything derives from one distinct (Ticker, Date) frame, so the quotes
+    are scanned and shuffled once; market-day numbers turn "market days in
+    the span" into a subtraction instead of a range join.
+    """
+    td = ticker_days(quotes)
+    days = market_days(td)
+    spans = (td.groupBy("Ticker")
+             .agg(F.min("Date").alias("FirstDate"), F.max("Date").alias("LastDate"),
+                  F.count("Date").alias("TradingDays")))
     first = F.broadcast(days.select(F.col("Date").alias("FirstDate"), F.col("DayIndex").alias("_fi")))
     last = F.broadcast(days.select(F.col("Date").alias("LastDate"), F.col("DayIndex").alias("_li")))
-    return (spans.join(traded, "Ticker", "left")
-            .join(first, "FirstDate", "left")
+    return (spans.join(first, "FirstDate", "left")
             .join(last, "LastDate", "left")
-            .select("Ticker", "FirstDate", "LastDate",
-                    F.coalesce(F.col("TradingDays"), F.lit(0)).alias("TradingDays"),
+            .select("Ticker", "FirstDate", "LastDate", "TradingDays",
                     F.coalesce(F.col("_li") - F.col("_fi") + 1 - F.col("TradingDays"), F.lit(0))
                     .cast("bigint").alias("MissingDays")))
 
@@ -77,8 +86,9 @@ def missing_trading_days(quotes: DataFrame) -> DataFrame:
     their market-day numbers, and only gaps are expanded into the missing
     days, so the work follows the number of gaps, not tickers times days.
     """
-    days = market_days(quotes)
-    traded = _ticker_days(quotes).join(F.broadcast(days), "Date")
+    td = ticker_days(quotes)
+    days = market_days(td)
+    traded = td.join(F.broadcast(days), "Date")
     following = Window.partitionBy("Ticker").orderBy("DayIndex")
     gaps = (traded.withColumn("_next", F.lead("DayIndex").over(following))
             .where(F.col("_next") - F.col("DayIndex") > 1)
