@@ -54,9 +54,13 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def listed_files(manifest: DataFrame) -> DataFrame:
-    """Manifest entries with a stable rank of each file name: ``file_name, Ticker, FileRank``."""
+    """Manifest entries with a stable rank of each file name: ``file_name, Ticker, FileRank``.
+
+    The result (one row per listed file) is checkpointed, so every load that
+    joins it reads the same ranks without ranking again.
+    """
     files = manifest.select("file_name", F.col("ticker").alias("Ticker"))
-    return ranked(files, [], [F.col("file_name").asc()], "FileRank")
+    return ranked(files, [], [F.col("file_name").asc()], "FileRank").checkpoint(eager=True)
 
 
 def split_line(line_col: str = "line") -> list:
