@@ -57,10 +57,12 @@ def listed_files(manifest: DataFrame) -> DataFrame:
     """Manifest entries with a stable rank of each file name: ``file_name, Ticker, FileRank``.
 
     The result (one row per listed file) is checkpointed, so every load that
-    joins it reads the same ranks without ranking again.
+    joins it reads the same ranks without ranking again. Repeated manifest
+    entries count once; a file listed under two tickers is loaded for each.
     """
-    files = manifest.select("file_name", F.col("ticker").alias("Ticker"))
-    return ranked(files, [], [F.col("file_name").asc()], "FileRank").checkpoint(eager=True)
+    files = manifest.select("file_name", F.col("ticker").alias("Ticker")).dropDuplicates()
+    order = [F.col("file_name").asc(), F.col("Ticker").asc()]
+    return ranked(files, [], order, "FileRank").checkpoint(eager=True)
 
 
 def split_line(line_col: str = "line") -> list:
