@@ -78,7 +78,7 @@ _DEC = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
 VALIDATE_QUOTES_SQL = f"""
 WITH l AS (
   SELECT q.file_name, q.line_no, m.ticker, string_split(q.line, ',') AS f
-  FROM quote_lines q JOIN feed_manifest m USING (file_name)
+  FROM quote_lines q JOIN (SELECT DISTINCT file_name, ticker FROM feed_manifest) m USING (file_name)
   WHERE q.line_no <> 1 AND q.line <> ''),
 p AS (
   SELECT *, len(f) AS n,

@@ -26,7 +26,8 @@ MERGE_LOADED_AT = "2025-02-01 00:00:00"
 # Reference SQL: the landing lines of listed files parsed by position (DuckDB).
 _PRICE = "CASE WHEN regexp_full_match(f[{i}], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[{i}] AS DECIMAL(38,10)) END"
 BRONZE_SQL = f"""
-WITH m AS (SELECT file_name, ticker, row_number() OVER (ORDER BY file_name) AS r FROM feed_manifest),
+WITH m AS (SELECT file_name, ticker, row_number() OVER (ORDER BY file_name, ticker) AS r
+           FROM (SELECT DISTINCT file_name, ticker FROM feed_manifest)),
 l AS (
   SELECT q.file_name, q.line_no, m.ticker, m.r, string_split(q.line, ',') AS f
   FROM quote_lines q JOIN m USING (file_name)
