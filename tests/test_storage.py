@@ -15,7 +15,7 @@ from quotelake.plans import catalog, layers
 from quotelake.plans import medallion as M
 from quotelake.plans import snapshots as P
 from quotelake.sources import landing
-from quotelake.sources.tables import read_manifest, read_quote_lines, read_quotes
+from quotelake.sources.tables import QUOTE_COLUMNS, read_manifest, read_quote_lines, read_quotes
 from quotelake.streaming import bars as bar_streams
 from quotelake.streaming import ingest
 
@@ -203,3 +203,25 @@ def test_dropping_one_layer_keeps_the_database_and_other_layers(spark):
     assert len(spark.catalog.listTables(db)) == 4
     catalog.drop_layer_tables(spark, db)
     assert not spark.catalog.databaseExists(db)
+
+
+def test_bar_stream_sets_late_and_undated_rows_aside(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    root = _fresh()
+    # Made-up quotes: one on time, one loaded five days after its day, one without a day.
+    rows = [(dt.date(2024, 1, 2), "AAA", D(1), D(2), D(1), D(2), D(2), 10, 1, "a.csv", dt.datetime(2024, 1, 3, 6)),
+            (dt.date(2024, 1, 2), "AAA", D(9), D(9), D(9), D(9), D(9), 90, 2, "a.csv", dt.datetime(2024, 1, 7, 6)),
+            (None, "AAA", D(5), D(5), D(5), D(5), D(5), 50, 3, "a.csv", dt.datetime(2024, 1, 3, 6))]
+    quotes = spark.createDataFrame(rows, schemas.QUOTE_HISTORY)
+    raw = quotes.select([F.col(d).alias(s) for s, d in QUOTE_COLUMNS.items()])
+    raw.coalesce(1).write.parquet(f"{root}/landing")
+    for q in bar_streams.start_bar_streams(spark, f"{root}/landing", f"{root}/store", with_summary=True):
+        q.awaitTermination()
+    bars = bar_streams.read_bars(spark, f"{root}/store").collect()
+    assert [(b.ClosingPrice, b.AverageVolume) for b in bars] == [(D(2), 10)]
+    late = sorted(r.Seq for r in spark.read.parquet(f"{root}/store/late").collect())
+    assert late == [2, 3]
+    gold = bar_streams.read_summary(spark, f"{root}/store").collect()
+    assert [(g.Year, g.Month, g.AverageROI) for g in gold] == [(2024, 1, D(2))]
