@@ -31,9 +31,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored layer; partition columns are put back in the declared order."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None,
+               merge_schema: bool = False) -> DataFrame:
+    """Read a stored layer; partition columns are put back in the declared order.
+
+    ``merge_schema`` reads every file footer to union the schemas; leave it
+    off for layers whose schema does not change, so large layers are opened
+    from one footer.
+    """
+    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df
 
 
