@@ -7,7 +7,7 @@ days uses dynamic partition overwrite, so every other day is left untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.schemas import PRICE_FIELDS
@@ -71,6 +71,31 @@ def read_days(spark: SparkSession, path: str, first: str, last: str) -> DataFram
     return df.where(F.col("Date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
+def on_days(days: DataFrame, column: str = "Date") -> Column:
+    """A filter on ``column`` for the distinct days in ``days`` (a ``Date`` column), NULL included.
+
+    Days are bounded by the calendar (a few thousand for decades), so the
+    list is collected and written into the filter as literals; Spark then
+    prunes the partitions of day-partitioned tables when it plans the read.
+    """
+    values = [r[0] for r in days.select("Date").distinct().collect()]
+    dated = [d for d in values if d is not None]
+    cond = F.col(column).isin(dated) if dated else F.lit(False)
+    if len(dated) < len(values):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def on_months(months: DataFrame, year: str = "Year", month: str = "Month") -> Column:
+    """A filter on calendar months listed in ``months`` (``Year``, ``Month``), NULL months included."""
+    cond = F.lit(False)
+    for r in months.select("Year", "Month").distinct().collect():
+        y = F.col(year).isNull() if r["Year"] is None else F.col(year) == F.lit(r["Year"])
+        m = F.col(month).isNull() if r["Month"] is None else F.col(month) == F.lit(r["Month"])
+        cond = cond | (y & m)
+    return cond
+
+
 def write_validated(validated: DataFrame, root: str) -> tuple[str, str]:
     """Write clean lines to a bronze table and rejected lines, with their reason, to quarantine.
 

@@ -120,10 +120,8 @@ def upsert_history(history_path: str, new_rows: DataFrame) -> DataFrame:
     spark = new_rows.sparkSession
     ensure_checkpoint_dir(spark)
     new_rows = new_rows.checkpoint(eager=True)
-    touched = new_rows.select("Date").distinct()
-    stored = layers.read_layer(spark, history_path, HISTORY_COLUMNS)
-    on_days = stored.join(F.broadcast(touched), stored["Date"].eqNullSafe(touched["Date"]), "left_semi")
-    replacement = merge_rows(on_days, new_rows).checkpoint(eager=True)
+    stored = layers.read_layer(spark, history_path, HISTORY_COLUMNS).where(layers.on_days(new_rows))
+    replacement = merge_rows(stored, new_rows).checkpoint(eager=True)
     layers.write_by_day(replacement, history_path, replace_days_only=True)
     return new_rows.select("Date", "Ticker").distinct()
 
@@ -131,19 +129,18 @@ def upsert_history(history_path: str, new_rows: DataFrame) -> DataFrame:
 def refresh_silver_days(history_path: str, silver_path: str, days: DataFrame) -> None:
     """Recompute the asset bars of the given trading days from the history and replace those days."""
     spark = days.sparkSession
-    stored = layers.read_layer(spark, history_path, HISTORY_COLUMNS)
-    on_days = stored.join(F.broadcast(days), stored["Date"].eqNullSafe(days["Date"]), "left_semi")
-    bars = B.asset_silver(on_days).checkpoint(eager=True)
+    stored = layers.read_layer(spark, history_path, HISTORY_COLUMNS).where(layers.on_days(days))
+    bars = B.asset_silver(stored).checkpoint(eager=True)
     layers.write_by_day(bars, silver_path, replace_days_only=True)
 
 
 def refresh_gold_months(silver_path: str, gold_path: str, months: DataFrame) -> None:
     """Recompute the gold summary of the given (Year, Month) from stored silver and replace them."""
     spark = months.sparkSession
-    bars = (layers.read_layer(spark, silver_path, schemas.names(schemas.ASSET_SILVER))
-            .withColumns({"_y": F.year("Date"), "_m": F.month("Date")}))
-    cond = bars["_y"].eqNullSafe(months["Year"]) & bars["_m"].eqNullSafe(months["Month"])
-    chosen = bars.join(F.broadcast(months), cond, "left_semi").drop("_y", "_m")
+    wanted = layers.on_months(months, year="_y", month="_m")
+    chosen = (layers.read_layer(spark, silver_path, schemas.names(schemas.ASSET_SILVER))
+              .withColumns({"_y": F.year("Date"), "_m": F.month("Date")})
+              .where(wanted).drop("_y", "_m"))
     gold = S.monthly_summary(chosen).checkpoint(eager=True)
     layers.write_table(gold.withColumns({"_Year": F.col("Year"), "_Month": F.col("Month")}),
                        gold_path, ["_Year", "_Month"], replace_partitions_only=True)

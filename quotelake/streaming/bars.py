@@ -46,10 +46,8 @@ def _merge_days(updated: DataFrame, path: str) -> None:
     ensure_checkpoint_dir(spark)
     updated = updated.checkpoint(eager=True)
     if path_exists(spark, path):
-        stored = layers.read_layer(spark, path, B.BAR_COLUMNS)
-        days = updated.select("Date").distinct()
-        others = (stored.join(F.broadcast(days), "Date", "left_semi")
-                  .join(updated.select("Date", "Ticker"), ["Date", "Ticker"], "left_anti"))
+        stored = layers.read_layer(spark, path, B.BAR_COLUMNS).where(layers.on_days(updated))
+        others = stored.join(updated.select("Date", "Ticker"), ["Date", "Ticker"], "left_anti")
         merged = others.unionByName(updated.select(*B.BAR_COLUMNS)).checkpoint(eager=True)
     else:
         merged = updated.select(*B.BAR_COLUMNS)
@@ -59,10 +57,9 @@ def _merge_days(updated: DataFrame, path: str) -> None:
 def _refresh_months(bars_path: str, gold_path: str, days: DataFrame) -> None:
     spark = days.sparkSession
     months = days.select(F.year("Date").alias("Year"), F.month("Date").alias("Month")).distinct()
-    bars = layers.read_layer(spark, bars_path, B.BAR_COLUMNS).withColumns(
-        {"_y": F.year("Date"), "_m": F.month("Date")})
-    chosen = bars.join(F.broadcast(months), (bars["_y"] == months["Year"]) & (bars["_m"] == months["Month"]),
-                       "left_semi").drop("_y", "_m")
+    chosen = (layers.read_layer(spark, bars_path, B.BAR_COLUMNS)
+              .withColumns({"_y": F.year("Date"), "_m": F.month("Date")})
+              .where(layers.on_months(months, year="_y", month="_m")).drop("_y", "_m"))
     gold = S.monthly_summary(chosen).checkpoint(eager=True)
     layers.write_table(gold, gold_path, ["Year", "Month"], replace_partitions_only=True)
 
