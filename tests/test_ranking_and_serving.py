@@ -106,3 +106,12 @@ def test_equal_weight_index_compounds(spark):
     assert idx[0] == (0, 100.0)
     assert idx[1][0] == 1 and abs(idx[1][1] - 110.0) < 1e-9
     assert abs(idx[2][1] - 132.0) < 1e-9
+
+
+def test_chart_series_order_is_part_of_the_result(spark, data_root):
+    from quotelake.jobs import serving as jobs
+
+    for folder in ("sf0.01", "odd"):
+        rows = [(r.Ticker, r.Year, r.Month) for r in jobs.summary_chart_series(spark, f"{data_root}/{folder}").collect()]
+        key = lambda t: tuple((v is None, v.encode() if isinstance(v, str) else v) for v in t)
+        assert rows == sorted(rows, key=key)
