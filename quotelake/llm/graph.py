@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,32 @@ def components(links: DataFrame) -> DataFrame:
 def sent_whole(df: DataFrame, rows: int) -> DataFrame:
     """Marks ``df``, a stored table, for broadcasting if it has at most ``rows`` rows; else joins shuffle it."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def crowded(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (``key, node``) whose key has several nodes, with the smallest of them as ``centre``."""
+    shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
+    return stored(keys.join(shared.select("key", "centre"), "key"), "crowded")
+
+
+def linked_groups(keyed: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node, component`` over all confirmed links between nodes that share a key.
+
+    ``keyed`` comes from ``crowded``; ``confirm`` takes pairs ``a, b`` and
+    returns those that are links. All nodes of a key are first compared with its
+    centre. Only where a key then still holds several components are the pairs
+    across them compared too. No link is missed, and a large group of copies
+    doesn't cost its square.
+    """
+    centred = stored(keyed.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+                     .distinct(), "centred")
+    links = stored(confirm(centred), "links")
+    grouped = (keyed.select("key", "node").join(components(links), "node", "left")
+               .select("key", "node", F.coalesce("component", "node").alias("component")))
+    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = stored(grouped.join(split.where("low != high").select("key"), "key"), "apart")
+    across = (apart.toDF("key", "a", "component_a").join(apart.toDF("key", "b", "component_b"), "key")
+              .where("component_a < component_b")
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = stored(across.join(centred, ["a", "b"], "left_anti"), "rest")
+    return components(links.union(stored(confirm(rest), "links")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.graph import components, sent_whole, stored
+from quotelake.llm.graph import crowded, linked_groups, sent_whole, stored
 from quotelake.llm.words import LOWER, find_words, hash_runs, hash_words, mix, small_batches, text_bytes
 from quotelake.sources.tables import read_table
 
@@ -102,8 +102,8 @@ def _confirm(percent: int):
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                  .mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+        _confirm(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -131,33 +131,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("sample")), "distinct")
 
     keys = distinct.select("node", "signature").mapInArrow(_index, "key bigint, node bigint")
-    shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
-    crowded = stored(keys.join(shared.select("key", "centre"), "key"), "crowded")
+    keyed = crowded(keys)
     sizes = distinct.select("node", "n_shingles")
 
-    def comparable(pairs: DataFrame) -> DataFrame:
+    def confirm(pairs: DataFrame) -> DataFrame:
         a, b = sizes.toDF("a", "size_a"), sizes.toDF("b", "size_b")
-        return (pairs.distinct().join(a, "a").join(b, "b")
-                .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"))
+        likely = pairs.join(a, "a").join(b, "b").where(
+            100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
+        return _links(likely, sets, percent)
 
-    centred = stored(comparable(crowded.where("node != centre").select(F.col("centre").alias("a"),
-                                                                       F.col("node").alias("b"))), "centred")
-    needed = sent_whole(stored(distinct.join(crowded.select("node").distinct(), "node", "left_semi")
+    needed = sent_whole(stored(distinct.join(keyed.select("node").distinct(), "node", "left_semi")
                                .select("sample.*"), "needed"), BROADCAST_ROWS)
     same = (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
     sets = stored(keyed_docs.alias("d").join(needed.alias("n"), same, "left_semi").select("text")
                   .mapInArrow(_full_sets(shingle), "node bigint, shingles binary").dropDuplicates(["node"]), "sets")
 
-    links = _links(centred, sets, percent)
-    grouped = (crowded.select("key", "node").join(components(links), "node", "left")
-               .select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(grouped.join(split.where("low != high").select("key"), "key"), "apart")
-    across = (apart.toDF("key", "a", "component_a").join(apart.toDF("key", "b", "component_b"), "key")
-              .where("component_a < component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    rest = comparable(across).join(centred, ["a", "b"], "left_anti")
-    found = components(links.union(_links(rest, sets, percent)))
-
+    found = linked_groups(keyed, confirm)
     named = (distinct.join(found, "node", "left")
              .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
