@@ -53,30 +53,41 @@ def sent_whole(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+#: How often the nodes that share a key are compared with one of them before all remaining pairs are.
+ROUNDS = 2
+
+
 def crowded(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (``key, node``) whose key has several nodes, with the smallest of them as ``centre``."""
-    shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
-    return stored(keys.join(shared.select("key", "centre"), "key"), "crowded")
+    """The rows of ``keys`` (``key, node``) whose key has several nodes."""
+    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    return stored(keys.join(shared.select("key"), "key"), "crowded")
 
 
 def linked_groups(keyed: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node, component`` over all confirmed links between nodes that share a key.
+    """``node, component`` over all links between nodes that share a key.
 
     ``keyed`` comes from ``crowded``; ``confirm`` takes pairs ``a, b`` and
-    returns those that are links. All nodes of a key are first compared with its
-    centre. Only where a key then still holds several components are the pairs
-    across them compared too. No link is missed, and a large group of copies
-    doesn't cost its square.
+    returns those that are links. A few times, the nodes of each key are
+    compared with one of them, another each time. This joins most of a large
+    group without comparing all its pairs. Keys that hold one component are
+    finished. In the others, all pairs across components are compared at last,
+    so no link is missed.
     """
-    centred = stored(keyed.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-                     .distinct(), "centred")
-    links = stored(confirm(centred), "links")
-    grouped = (keyed.select("key", "node").join(components(links), "node", "left")
-               .select("key", "node", F.coalesce("component", "node").alias("component")))
-    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = stored(grouped.join(split.where("low != high").select("key"), "key"), "apart")
-    across = (apart.toDF("key", "a", "component_a").join(apart.toDF("key", "b", "component_b"), "key")
+    open_keys, links, seen = keyed, None, None
+    for turn in range(ROUNDS):
+        order = F.struct(F.xxhash64("node", F.lit(turn)), "node")
+        centres = open_keys.groupBy("key").agg(F.min(order)["node"].alias("centre"))
+        pairs = (open_keys.join(centres, "key").where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre")
+                                                 .alias("b")).distinct())
+        pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
+        found = stored(confirm(pairs), "links")
+        links, seen = (found, pairs) if links is None else (links.union(found), seen.union(pairs))
+        grouped = (open_keys.select("key", "node").join(components(links), "node", "left")
+                   .select("key", "node", F.coalesce("component", "node").alias("component")))
+        split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        open_keys = stored(grouped.join(split.where("low != high").select("key"), "key"), "open")
+    across = (open_keys.toDF("key", "a", "component_a").join(open_keys.toDF("key", "b", "component_b"), "key")
               .where("component_a < component_b")
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    rest = stored(across.join(centred, ["a", "b"], "left_anti"), "rest")
+    rest = stored(across.join(seen, ["a", "b"], "left_anti"), "rest")
     return components(links.union(stored(confirm(rest), "links")))

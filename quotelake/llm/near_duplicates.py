@@ -86,8 +86,8 @@ def _full_sets(shingle: int):
     return run
 
 
-def _confirm(percent: int):
-    def run(batches):
+def _links(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("left"), batch.column("right"), strict=True):
@@ -99,13 +99,6 @@ def _confirm(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        _confirm(percent), "a bigint, b bigint")
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -118,11 +111,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     own component. A null doc_id is never a component's name while the group
     has another; ``kept`` is then false.
 
-    Equal sets are handled as one. Under each index key all sets are compared
-    with one centre, the key's smallest; where a key still holds several
-    components afterwards, the pairs across them are compared as well, so no
-    link under the signature threshold is missed and large groups of copies
-    don't cost their square.
+    Equal sets are handled as one. No link under the signature threshold is
+    missed.
     """
     keyed_docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = stored(keyed_docs.mapInArrow(
@@ -138,7 +128,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         a, b = sizes.toDF("a", "size_a"), sizes.toDF("b", "size_b")
         likely = pairs.join(a, "a").join(b, "b").where(
             100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
-        return _links(likely, sets, percent)
+        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+        return likely.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+            _links(percent), "a bigint, b bigint")
 
     needed = sent_whole(stored(distinct.join(keyed.select("node").distinct(), "node", "left_semi")
                                .select("sample.*"), "needed"), BROADCAST_ROWS)
