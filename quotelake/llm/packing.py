@@ -23,7 +23,7 @@ from quotelake.sources.tables import read_table
 ROW = 2048
 #: Tokens that a task holds and packs together.
 GROUP = 1 << 22
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 600_000
 
 #: How the vocabulary's texts are cut before pieces are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,7 +85,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], end: int):
         self.ranks, self.end, self.known, self.encoding = ranks, end, {}, None
 
-    def _ids(self, raw: bytes) -> list[int]:
+    def _ids(self, raw: bytes) -> bytes:
         ids = self.known.get(raw)
         if ids is None:
             if self.encoding is None:
@@ -93,7 +93,7 @@ class Encoder:
                                                   special_tokens={})
             if len(self.known) >= _KNOWN_WORDS:
                 self.known = {}
-            ids = self.known[raw] = self.encoding.encode_ordinary(raw.decode())
+            ids = self.known[raw] = np.array(self.encoding.encode_ordinary(raw.decode()), np.int32).tobytes()
         return ids
 
     def texts(self, column: pa.Array) -> list[np.ndarray]:
@@ -107,14 +107,14 @@ class Encoder:
         _, sample, which = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
         parts = [self._ids(raw[a:b]) for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
-        sizes = np.array([len(p) for p in parts], np.int64)
-        pool = np.array([i for p in parts for i in p], np.int32)
+        sizes = np.array([len(p) for p in parts], np.int64) // 4
+        pool = np.frombuffer(b"".join(parts), np.int32)
         at, total = (np.cumsum(sizes) - sizes)[which], np.concatenate([[0], np.cumsum(sizes[which])])
         flat = pool[np.repeat(at - total[:-1], sizes[which]) + np.arange(total[-1])]
         cuts, close = total[first], np.array([self.end], np.int32)
         blank = {int(i): self._ids(raw[rows[i]:rows[i + 1]]) for i in np.flatnonzero(
             (np.diff(first) == 0) & (np.diff(rows) > 0))}
-        return [np.concatenate([np.array(blank[i], np.int32) if i in blank else flat[a:b], close])
+        return [np.concatenate([np.frombuffer(blank[i], np.int32) if i in blank else flat[a:b], close])
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
 
 

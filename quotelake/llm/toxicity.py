@@ -13,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.columns import words
-from quotelake.llm.words import find_words, hash_words, text_bytes
+from quotelake.llm.words import find_words, hash_words, small_batches, text_bytes
 from quotelake.sources.tables import read_table
 
 #: Labelled texts used to learn lexicon and weights, and terms the lexicon may hold.
@@ -27,16 +26,24 @@ FIT_ROWS, FIT_TERMS = 20_000, 2_000
 #: Shortest word beginning that can be a term, and shortest term that may be misspelled.
 STEM, FUZZY_STEM = 4, 6
 CONTEXT = 5
-_STATES = 200_000
+_STATES, _KNOWN_WORDS = 200_000, 500_000
 _QUOTES = ('"', "“", "”", "«", "»", "„")
 _PUNCTUATION = ".,;:!?'()[]{}*_-`" + "".join(_QUOTES)
 
 
+class _State:
+    """The (trie node, errors) pairs that the letters so far allow, and the best match among them."""
+
+    __slots__ = ("match", "moves", "places")
+
+    def __init__(self, places: frozenset, match: int):
+        self.places, self.match, self.moves = places, match, {}
+
+
 class FuzzyLexicon:
     """A trie of word beginnings read by a Levenshtein automaton with one error.
 
-    A state is the set of (trie node, errors) pairs that the letters so far
-    allow; states and transitions are built when first met and kept.
+    States and the moves between them are built when first met and kept.
     ``match`` gives 0 for a word that begins with a term, 1 for one that does so
     but for one letter, else 2.
     """
@@ -56,29 +63,37 @@ class FuzzyLexicon:
         self._forget()
 
     def _forget(self) -> None:
-        self.start = self._close({(0, 0)})
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
+        self.states: dict[frozenset, _State] = {}
+        self.start = self._state(self._close({(0, 0)}))
+
+    def _state(self, places: frozenset) -> _State:
+        if places not in self.states:
+            found = [errors for node, errors in places
+                     if self.ends.get(node, 0) >= (FUZZY_STEM if errors else 1)]
+            self.states[places] = _State(places, min(found, default=2))
+        return self.states[places]
 
     def _close(self, state: set[tuple[int, int]]) -> frozenset:
         missing = {(child, 1) for node, errors in state if not errors for child in self.children[node].values()}
         state = state | missing
         return frozenset(x for x in state if not (x[1] and (x[0], 0) in state))
 
-    def _step(self, state: frozenset, letter: str) -> frozenset:
+    def _move(self, state: _State, letter: str) -> _State:
         out = set()
-        for node, errors in state:
+        for node, errors in state.places:
             if letter in self.children[node]:
                 out.add((self.children[node][letter], errors))
             if not errors:
                 out.add((node, 1))
                 out.update((child, 1) for child in self.children[node].values())
-        return self._close(out)
+        moved = state.moves[letter] = self._state(self._close(out))
+        return moved
 
     def word(self, raw: bytes) -> tuple[int, int]:
         """The match of a word without its punctuation, and its number of quotation marks."""
         known = self.known.get(raw)
         if known is None:
-            if len(self.known) >= _STATES:
+            if len(self.known) >= _KNOWN_WORDS:
                 self.known = {}
             text = raw.decode(errors="replace")
             quotes = 0 if raw.isalpha() else sum(map(text.count, _QUOTES))
@@ -86,21 +101,14 @@ class FuzzyLexicon:
         return known
 
     def match(self, word: str) -> int:
+        if len(self.states) >= _STATES:
+            self._forget()
         state, best = self.start, 2
         for letter in word:
-            following = self.steps.get((state, letter))
-            if following is None:
-                if len(self.steps) >= _STATES:
-                    self._forget()
-                following = self.steps[state, letter] = self._step(state, letter)
-            state = following
-            if not state:
-                break
-            for node, errors in state:
-                length = self.ends.get(node, 0)
-                if length >= (FUZZY_STEM if errors else 1):
-                    best = min(best, errors)
-            if not best:
+            state = state.moves.get(letter) or self._move(state, letter)
+            if state.match < best:
+                best = state.match
+            if not best or not state.places:
                 break
         return best
 
@@ -178,7 +186,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     lexicon = FuzzyLexicon(learn_terms(sample))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             columns = _features(batch.column("text"), lexicon).T
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), batch.column("toxic").cast(pa.float64())],
                                              names=[*"abcd", "y"])
@@ -187,13 +195,12 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
                       .orderBy(*"abcdy").collect()).reshape(-1, 5)
     weights = _fit(fitted[:, :4], fitted[:, 4])
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        out = np.empty(len(texts))
-        for at in range(0, len(texts), 1000):
-            x = _features(pa.array(texts[at:at + 1000], pa.string(), from_pandas=True), lexicon)
-            out[at:at + 1000] = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-        return pd.Series(out)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        table = pa.RecordBatch.from_arrays([texts], names=["text"])
+        out = [_features(batch.column("text"), lexicon) @ weights[:-1] + weights[-1]
+               for batch in small_batches(iter([table]), "text")]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *out]), -30, 30))))
 
     return score
 
