@@ -52,5 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             writer.parquet(args.out)
     else:
+        result = result.persist()
         result.show(50, truncate=False)
+        print(f"{result.count()} rows in all; --out stores them")
     return 0

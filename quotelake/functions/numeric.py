@@ -40,8 +40,11 @@ def truncated_mean(column_name: str) -> Column:
 
 
 def mean_price(c: Column) -> Column:
-    """Unweighted mean of a DECIMAL(38,10) column rounded half-up to 10 places."""
-    return to_price(F.avg(c))
+    """Unweighted mean of a DECIMAL(38,10) column, rounded half-up to 10 places in one step.
+
+    Dividing the exact sum gives 10 places at once; ``avg`` would round to 14 first.
+    """
+    return to_price(F.try_divide(F.sum(c), F.count(c)))
 
 
 def stddev_price(c: Column) -> Column:

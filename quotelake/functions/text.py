@@ -13,9 +13,9 @@ from quotelake.schemas import PRICE
 
 # Accepted text forms: an ISO calendar date, a plain decimal number (optional
 # sign, digits with an optional fraction, no exponent) and a whole number.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:

@@ -93,9 +93,8 @@ def missing_trading_days(quotes: DataFrame) -> DataFrame:
     gaps = (traded.withColumn("_next", F.lead("DayIndex").over(following))
             .where(F.col("_next") - F.col("DayIndex") > 1)
             .select("Ticker", F.col("DayIndex").alias("_from"), "_next"))
-    missing = gaps.join(F.broadcast(days),
-                        (F.col("DayIndex") > F.col("_from")) & (F.col("DayIndex") < F.col("_next")))
-    return missing.select("Ticker", "Date")
+    absent = F.explode(F.sequence(F.col("_from") + 1, F.col("_next") - 1)).alias("DayIndex")
+    return gaps.select("Ticker", absent).join(F.broadcast(days), "DayIndex").select("Ticker", "Date")
 
 
 def late_arrivals(quotes: DataFrame, max_delay_days: int = 3) -> DataFrame:

@@ -145,15 +145,19 @@ def input_presence_check(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class MissingInputs(RuntimeError):
-    """Raised when a manifest ticker has no data line in any of its files."""
+    """Raised when manifest tickers have no data line in any of their files; ``missing`` lists them all."""
+
+    def __init__(self, total: int, missing: DataFrame):
+        super().__init__(f"{total} tickers without input; the exception's ``missing`` lists them")
+        self.missing = missing
 
 
 def require_inputs(manifest: DataFrame, lines: DataFrame) -> None:
-    """Fail when any manifest ticker has no data line; the message lists them (at most 100 shown)."""
+    """Fail when any manifest ticker has no data line; the message gives their number."""
     missing = input_presence_check(manifest, lines)
-    shown = [r["Ticker"] for r in missing.select("Ticker").limit(100).collect()]
-    if shown:
-        raise MissingInputs(f"tickers without input: {shown}")
+    total = missing.count()
+    if total:
+        raise MissingInputs(total, missing)
 
 
 def unlisted_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:

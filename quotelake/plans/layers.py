@@ -45,16 +45,15 @@ def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None,
 
 
 def by_day(df: DataFrame, files_per_day: int = 1, tasks: int | None = None) -> DataFrame:
-    """Cluster rows by trading day so each day is written as ``files_per_day`` files.
+    """Cluster rows by trading day, so that a day is written as few files.
 
-    A salt spreads one busy day over several tasks instead of one. The task
-    count is explicit (default: the session's shuffle partitions) so adaptive
-    execution does not merge the write into a few tasks that would then
-    create every day's file one after another.
+    By default the rows are rebalanced: quiet days stay in one file, while
+    adaptive execution splits a day that exceeds the advisory partition size
+    over several tasks and files. ``files_per_day`` above 1 asks for that many.
     """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if files_per_day <= 1:
-        return df.repartition(n, "Date")
+        return df.hint("rebalance", n, "Date")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
     return df.repartition(n, "Date", salt)
 

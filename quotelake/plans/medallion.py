@@ -142,7 +142,7 @@ def refresh_gold_months(silver_path: str, gold_path: str, months: DataFrame) ->
               .withColumns({"_y": F.year("Date"), "_m": F.month("Date")})
               .where(wanted).drop("_y", "_m"))
     gold = S.monthly_summary(chosen).checkpoint(eager=True)
-    layers.write_table(gold.withColumns({"_Year": F.col("Year"), "_Month": F.col("Month")}),
+    layers.write_table(gold.withColumns({"_Year": F.col("Year"), "_Month": F.col("Month")}).hint("rebalance", "_Year", "_Month"),
                        gold_path, ["_Year", "_Month"], replace_partitions_only=True)
 
 
@@ -159,7 +159,7 @@ def build_stored_layers(history: DataFrame, root: str) -> dict[str, str]:
     layers.write_by_day(B.asset_silver(stored), paths["silver"])
     silver = layers.read_layer(spark, paths["silver"], schemas.names(schemas.ASSET_SILVER))
     gold = S.monthly_summary(silver)
-    layers.write_table(gold.withColumns({"_Year": F.col("Year"), "_Month": F.col("Month")}),
+    layers.write_table(gold.withColumns({"_Year": F.col("Year"), "_Month": F.col("Month")}).hint("rebalance", "_Year", "_Month"),
                        paths["gold"], ["_Year", "_Month"])
     return paths
 

@@ -8,7 +8,7 @@ not parse become NULL, as a schema-typed CSV read does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import text as T
@@ -20,17 +20,29 @@ from quotelake.schemas import BRONZE, LANDING_FIELDS, PRICE_FIELDS, names
 _LINE_BITS = 31
 
 
+def _plain_path(path: Column) -> Column:
+    """A file's path as its name is spelled: escapes resolved, one slash after ``file:``."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+
+
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with the scheme of its filesystem, as file listings give it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+
+
 def read_landing_text(spark: SparkSession, paths: str | list[str], root: str = "") -> DataFrame:
     """Read landing files as ``(file_name, line_no, line)`` with exact 1-based line numbers.
 
     Files are split across tasks as usual. A line's number is its position in
     its split plus the line count of the file's earlier splits; those counts
     form a table with one row per split. ``root`` is removed from the front of
-    each file's path to give its ``file_name``.
+    each file's path to give its ``file_name``; it may be written with or
+    without its scheme.
     """
     raw = (spark.read.text(paths)
            .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_path"),
+                   _plain_path(F.col("_metadata.file_path")).alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_rid")))
     splits = (raw.groupBy("_path", "_block")
@@ -38,7 +50,7 @@ def read_landing_text(spark: SparkSession, paths: str | list[str], root: str = "
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(splits, ["_path", "_block"])
-    prefix = root.rstrip("/") + "/" if root else ""
+    prefix = _qualified(spark, root) + "/" if root else ""
     name = F.col("_path")
     if prefix:
         name = F.when(F.startswith(name, F.lit(prefix)), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)

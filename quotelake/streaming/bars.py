@@ -61,7 +61,7 @@ def _refresh_months(bars_path: str, gold_path: str, days: DataFrame) -> None:
               .withColumns({"_y": F.year("Date"), "_m": F.month("Date")})
               .where(layers.on_months(months, year="_y", month="_m")).drop("_y", "_m"))
     gold = S.monthly_summary(chosen).checkpoint(eager=True)
-    layers.write_table(gold, gold_path, ["Year", "Month"], replace_partitions_only=True)
+    layers.write_table(gold.hint("rebalance", "Year", "Month"), gold_path, ["Year", "Month"], replace_partitions_only=True)
 
 
 def start_bar_streams(spark: SparkSession, source_dir: str, store: str, files_per_trigger: int = 1,

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.functions.numeric import mean_price
 from quotelake.operators import bars as B
 from quotelake.operators import market as M
 from quotelake.operators import returns as R
@@ -98,3 +99,9 @@ def test_silver_tables_carry_the_validity_stamp(spark):
         assert len(rows) == 6
         assert all(r.IsActive and r.Version == 1 and r.ValidFrom == r.Date and r.ValidTo == dt.date(2099, 1, 1)
                    for r in rows)
+
+
+def test_mean_is_rounded_once(spark):
+    # 9,999 of 20,001 values are the smallest price, so the mean is 0.49993 of it and rounds to zero.
+    rows = spark.range(20001).select(F.when(F.col("id") < 9999, 1e-10).otherwise(0).cast("decimal(38,10)").alias("p"))
+    assert rows.agg(mean_price(F.col("p"))).first()[0] == 0

@@ -66,3 +66,13 @@ def test_json_records_keep_nulls(spark):
 def test_normalize_prices_is_a_no_op_on_bronze(spark):
     q = quotes_small(spark)
     assert sorted(map(tuple, B.normalize_prices(q).collect())) == sorted(map(tuple, q.collect()))
+
+
+def test_file_names_with_spaces_load_from_a_plain_root(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("A B+C.csv", "100%.csv"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("Date,Open,High,Low,Close,AdjClose,Volume\n2024-01-02,10,12,9,11,11,100")
+    manifest = spark.createDataFrame([("A B+C.csv", "ABC"), ("100%.csv", "PCT")], "file_name string, ticker string")
+    bronze = landing.read_landing_files(spark, folder, manifest, root=folder)
+    assert sorted(r.Ticker for r in bronze.collect()) == ["ABC", "PCT"]

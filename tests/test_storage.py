@@ -225,3 +225,19 @@ def test_bar_stream_sets_late_and_undated_rows_aside(spark):
     assert late == [2, 3]
     gold = bar_streams.read_summary(spark, f"{root}/store").collect()
     assert [(g.Year, g.Month, g.AverageROI) for g in gold] == [(2024, 1, D(2))]
+
+
+def test_a_busy_day_is_split_over_files(spark):
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.date_add(F.lit("2024-01-01").cast("date"), F.when(F.col("id") % 100 == 0, F.col("id") / 100 % 5 + 1)
+                   .otherwise(0).cast("int")).alias("Date"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    path = _fresh()
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        layers.write_by_day(rows, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = {d: len(glob.glob(f"{path}/Date=2024-01-0{d}/*.parquet")) for d in range(1, 7)}
+    # A quiet day is only split if it shares the busy day's shuffle partition.
+    assert files[1] > 3 and sum(files[d] == 1 for d in range(2, 7)) >= 3
