@@ -29,5 +29,19 @@ def documents(spark):
     return spark.createDataFrame([(*r, 1, "x", "y", "z") for r in rows], SCHEMA).repartition(3)
 
 
+def edited_copies(spark, n=240):
+    """Copies of one text with few to many words changed; some are changed again from a changed copy."""
+    rnd = random.Random(11)
+    out = [[f"w{rnd.randrange(900)}" for _ in range(120)]]
+    for i in range(n):
+        words = list(out[0] if i % 4 else rnd.choice(out))
+        for _ in range(rnd.choice((1, 3, 6, 8, 12, 20))):
+            at = rnd.randrange(len(words))
+            words[at:at + rnd.randint(0, 2)] = [f"w{rnd.randrange(900)}"]
+        out.append(words)
+    rnd.shuffle(out)
+    return spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(out)], "doc_id bigint, text string")
+
+
 def empty(spark):
     return spark.createDataFrame([], SCHEMA)

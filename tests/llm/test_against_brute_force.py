@@ -14,8 +14,7 @@ def split(text):
     return (text or "").encode().split()
 
 
-def test_near_duplicate_groups(spark):
-    docs = made.documents(spark)
+def check_near_duplicates(docs):
     rows = docs.select("doc_id", "text").collect()
 
     def shingles(text):
@@ -36,6 +35,14 @@ def test_near_duplicate_groups(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicate_groups(spark):
+    check_near_duplicates(made.documents(spark))
+
+
+def test_near_duplicates_in_one_large_group(spark):
+    check_near_duplicates(made.edited_copies(spark))
+
+
 def test_benchmark_passages(spark):
     docs = made.documents(spark)
     texts = made.texts()
