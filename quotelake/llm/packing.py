@@ -143,12 +143,13 @@ def packed_rows(docs: DataFrame, ranks: dict[bytes, int], end: int, row: int = R
     follows is filled with ``end``. ``doc_ids`` and ``offsets`` name the document
     of each piece and its first token there. Every text is closed by ``end``; an
     empty one is that token alone. Null texts are left out. A task packs about
-    ``GROUP`` tokens at a time.
+    ``GROUP`` tokens at a time. The encoder is broadcast (a vocabulary's size),
+    so that a worker process keeps the words it knows from task to task.
     """
-    encoder = Encoder(ranks, end)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks, end))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held = [], 0
+        encoder, pieces, held = shared.value, [], 0
         for batch in small_batches(batches, "text"):
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.texts(batch.column("text")), strict=True):
                 pieces += [(doc, at, ids[at:at + row]) for at in range(0, len(ids), row)]
