@@ -148,6 +148,39 @@ f AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY d) = 1 THEN 0.0 ELSE ln(1
 SELECT d AS "Date", n AS "Tickers", mr AS "MeanReturn", 100 * exp(SUM(lf) OVER (ORDER BY d)) AS "IndexLevel" FROM f
 """
 
+# Reference SQL: as RETURNS_SQL, with ties settled by value and the volume traded.
+SETTLED_RETURNS_SQL = """
+WITH b AS (
+  SELECT quote_date AS d, ticker AS t,
+         first(close_price ORDER BY seq DESC, loaded_at DESC, close_price DESC NULLS LAST) AS c,
+         CAST(SUM(CAST(volume AS HUGEINT)) FILTER (WHERE volume > 0) AS DOUBLE) AS v
+  FROM quotes WHERE quote_date IS NOT NULL GROUP BY quote_date, ticker),
+r AS (
+  SELECT *, lag(c) OVER (PARTITION BY t ORDER BY d) AS pc FROM b)
+SELECT *, CASE WHEN pc <> 0 THEN CAST(c AS DOUBLE) / CAST(pc AS DOUBLE) - 1 END AS ret FROM r
+"""
+
+VOLUME_WEIGHTED_INDEX_SQL = f"""
+WITH r AS ({SETTLED_RETURNS_SQL}),
+m AS (SELECT d, COUNT(ret) FILTER (WHERE v > 0) AS n, AVG(ret) AS mr,
+             SUM(v * ret) / SUM(v) FILTER (WHERE ret IS NOT NULL) AS wr
+      FROM r GROUP BY d),
+f AS (SELECT *, row_number() OVER (ORDER BY d) = 1 AS base FROM m)
+SELECT d AS "Date", n AS "Tickers", wr AS "WeightedReturn",
+       100 * product(CASE WHEN base THEN 1 ELSE 1 + COALESCE(wr, 0) END) OVER (ORDER BY d) AS "WeightedLevel",
+       100 * product(CASE WHEN base THEN 1 ELSE 1 + COALESCE(mr, 0) END) OVER (ORDER BY d) AS "EqualLevel"
+FROM f
+"""
+
+MARKET_BETA_SQL = f"""
+WITH r AS (SELECT * FROM ({SETTLED_RETURNS_SQL}) WHERE ret IS NOT NULL),
+m AS (SELECT d, AVG(ret) AS mr FROM r GROUP BY d)
+SELECT t AS "Ticker", CAST(year(d) AS INT) AS "Year", COUNT(*) AS "Days",
+       CASE WHEN MIN(mr) < MAX(mr) THEN covar_samp(ret, mr) / var_samp(mr) END AS "Beta",
+       CASE WHEN MIN(mr) < MAX(mr) AND MIN(ret) < MAX(ret) THEN corr(ret, mr) END AS "Correlation"
+FROM r JOIN m USING (d) GROUP BY 1, 2
+"""
+
 SUMMARY_ROLLUP_SQL = f"""
 WITH r AS ({RETURNS_SQL})
 SELECT CASE GROUPING(t, year(d), month(d)) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'ticker' END AS "Level",
@@ -275,3 +308,13 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days where a ticker's adjusted-to-raw close factor moves: dividends and splits."""
     return R.adjustment_events(_bars(spark, data_dir, with_adj_close=True))
+
+
+def volume_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily market index weighted by traded volume, beside the equal-weighted one."""
+    return R.volume_weighted_index(B.settled_closes(read_quotes(spark, data_dir)))
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each ticker's daily returns followed the market, by calendar year."""
+    return R.market_beta(B.settled_closes(read_quotes(spark, data_dir)))

@@ -196,3 +196,29 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.write_table(read_quotes(spark, data_dir), path, ["Date"])
     M.compact_by_day(spark, path, f"{root}/staging")
     return layers.read_layer(spark, path, schemas.names(schemas.QUOTE_HISTORY))
+
+
+# Reference SQL: rows stored in the four tables, with the silver layer dropped.
+LAYER_TABLES_DROP_SQL = """
+SELECT 'StockQuotesBronze' AS "TableName", 'bronze' AS "Layer", TRUE AS "Registered", COUNT(*) AS "StoredRows" FROM quotes
+UNION ALL
+SELECT unnest(['AssetPerformanceSilver', 'MarketTrendAnalysisSilver']), 'silver', FALSE, n
+FROM (SELECT COUNT(*) AS n FROM (SELECT DISTINCT quote_date, ticker FROM quotes))
+UNION ALL
+SELECT 'AssetPerformanceSummaryGold', 'gold', TRUE, COUNT(*)
+FROM (SELECT DISTINCT year(quote_date), month(quote_date), ticker FROM quotes)
+"""
+
+
+def layer_tables_drop(spark: SparkSession, data_dir: str, layer: str = "silver") -> DataFrame:
+    """Store all layers from the quote history, drop one layer's tables, and report what is left.
+
+    One row per table: whether the catalog still lists it, and the rows that its files hold.
+    """
+    root, db = new_work_dir(spark, "layer_tables_drop"), _database()
+    catalog.create_layer_tables(spark, root, db)
+    quotes = read_quotes(spark, data_dir)
+    catalog.overwrite_by_name(quotes.drop("LoadedAt"), f"{db}.{catalog.BRONZE_TABLE}")
+    M.write_gold(M.write_silver(quotes, db), db)
+    catalog.drop_layer_tables(spark, db, (layer,))
+    return catalog.stored_tables(spark, root, db)

@@ -8,7 +8,7 @@ latest winning. NULL keys form their own groups and tickers compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import numeric as N
@@ -64,6 +64,29 @@ def dated_bars(quotes: DataFrame, with_adj_close: bool = False) -> DataFrame:
     return daily_bars(quotes.where(F.col("Date").isNotNull()), with_adj_close)
 
 
+def settled(value: str, last: bool) -> Column:
+    """A struct whose maximum holds, as ``value``, that of the row with the highest (else lowest) ``Seq``.
+
+    Equal sequence numbers go to the latest load, then to the larger value;
+    NULL comes last. Struct keys take the sort-based aggregate, so this is for
+    results that must not depend on row order even where two deliveries share
+    number and load time.
+    """
+    seq = F.col("Seq") if last else F.bitwise_not(F.col("Seq"))
+    return F.struct(seq.alias("seq"), F.col("LoadedAt").alias("loaded_at"), F.col(value).alias("value"))
+
+
+def settled_closes(quotes: DataFrame) -> DataFrame:
+    """Per dated (Date, Ticker): ``ClosingPrice`` with all ties settled, and ``TradedVolume``.
+
+    ``TradedVolume`` is the exact sum of the volumes above 0, NULL without any.
+    """
+    traded = F.when(F.col("Volume") > 0, F.col("Volume"))
+    return (quotes.where(F.col("Date").isNotNull()).groupBy("Date", "Ticker")
+            .agg(F.max(settled("Close", last=True))["value"].alias("ClosingPrice"),
+                 N.exact_decimal_sum(traded).alias("TradedVolume")))
+
+
 def daily_trend(quotes: DataFrame) -> DataFrame:
     """Per (Date, Ticker): exact total volume, mean open and close, high and low."""
     return quotes.groupBy("Date", "Ticker").agg(*_trend_aggs())

@@ -232,13 +232,54 @@ def equal_weight_index(bars: DataFrame, base: float = 100.0) -> DataFrame:
              .groupBy("Date")
              .agg(F.count("DailyReturn").alias("Tickers"),
                   F.avg("DailyReturn").alias("MeanReturn")))
+    return (_with_levels(daily, {"IndexLevel": "MeanReturn"}, base)
+            .select("Date", "Tickers", "MeanReturn", "IndexLevel"))
+
+
+def _with_levels(daily: DataFrame, levels: dict[str, str], base: float) -> DataFrame:
+    """Adds levels compounded from ``base`` over one row per market day; a NULL return counts as 0."""
     w = Window.orderBy("Date")
-    factor = F.when(F.lag("Date").over(w).isNull(), F.lit(1.0)).otherwise(
-        F.lit(1.0) + F.coalesce(F.col("MeanReturn"), F.lit(0.0)))
+    first = F.lag("Date").over(w).isNull()
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-    return (daily.withColumn("_factor", factor)
-            .withColumn("IndexLevel", F.lit(base) * F.product("_factor").over(running))
-            .select("Date", "Tickers", "MeanReturn", "IndexLevel"))
+    factors = {f"_{level}": F.when(first, F.lit(1.0)).otherwise(F.lit(1.0) + F.coalesce(F.col(mean), F.lit(0.0)))
+               for level, mean in levels.items()}
+    return daily.withColumns(factors).withColumns(
+        {level: F.lit(base) * F.product(f"_{level}").over(running) for level in levels})
+
+
+def volume_weighted_index(closes: DataFrame, base: float = 100.0) -> DataFrame:
+    """Daily index weighted by ``TradedVolume``, beside the equal-weighted one.
+
+    ``Tickers`` counts the returns that have a weight.
+    """
+    returns = with_daily_returns(closes).withColumn(
+        "_weight", F.when(F.col("DailyReturn").isNotNull(), F.col("TradedVolume").cast("double")))
+    daily = returns.groupBy("Date").agg(
+        F.count("_weight").alias("Tickers"),
+        F.try_divide(F.sum(F.col("_weight") * F.col("DailyReturn")), F.sum("_weight")).alias("WeightedReturn"),
+        F.avg("DailyReturn").alias("_mean"))
+    return (_with_levels(daily, {"WeightedLevel": "WeightedReturn", "EqualLevel": "_mean"}, base)
+            .select("Date", "Tickers", "WeightedReturn", "WeightedLevel", "EqualLevel"))
+
+
+def market_beta(closes: DataFrame) -> DataFrame:
+    """Per (Ticker, Year): beta and correlation of daily returns against the market's mean return.
+
+    The market's return of a day is the mean over all tickers, the ticker's own
+    included. Both measures are NULL for fewer than two returns or a market
+    that didn't vary, ``Correlation`` also for a ticker that didn't. The joined
+    market table has one row per trading day.
+    """
+    returns = with_daily_returns(closes).where(F.col("DailyReturn").isNotNull()).select("Date", "Ticker", "DailyReturn")
+    market = returns.groupBy("Date").agg(F.avg("DailyReturn").alias("_market"))
+    varies = {c: F.min(c) < F.max(c) for c in ("DailyReturn", "_market")}
+    return (returns.join(F.broadcast(market), "Date")
+            .groupBy("Ticker", F.year("Date").alias("Year"))
+            .agg(F.count(F.lit(1)).alias("Days"),
+                 F.when(varies["_market"], F.try_divide(F.covar_samp("DailyReturn", "_market"), F.var_samp("_market")))
+                 .alias("Beta"),
+                 F.when(varies["_market"] & varies["DailyReturn"], F.corr("DailyReturn", "_market"))
+                 .alias("Correlation")))
 
 
 def market_breadth(bars: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.operators.sets import union_by_name
 from quotelake.session import path_exists
 
 BRONZE_TABLE = "StockQuotesBronze"
@@ -68,6 +70,18 @@ def drop_layer_tables(spark: SparkSession, database: str,
         spark.sql(f"DROP DATABASE IF EXISTS {_q(database)}")
 
 
+def stored_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """Every layer table: whether ``database`` lists it, and the rows its files under ``root`` hold."""
+    def report(layer: str, table: str, schema: StructType) -> DataFrame:
+        listed = spark.catalog.tableExists(f"{database}.{table}")
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}").agg(
+            F.lit(table).alias("TableName"), F.lit(layer).alias("Layer"), F.lit(listed).alias("Registered"),
+            F.count(F.lit(1)).alias("StoredRows"))
+
+    return union_by_name([report(layer, table, schema)
+                          for layer, tables in LAYER_TABLES.items() for table, schema in tables])
+
+
 def catalog_listing(spark: SparkSession, database: str) -> DataFrame:
     """The database's tables and their types, as a DataFrame."""
     rows = [(t.name, t.tableType) for t in spark.catalog.listTables(database)]
