@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.schemas import PRICE_FIELDS
+from quotelake.schemas import PRICE_FIELDS, typed
+from quotelake.session import path_exists
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -31,17 +32,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def read_layer(spark: SparkSession, path: str, columns: list[str] | None = None,
-               merge_schema: bool = False) -> DataFrame:
-    """Read a stored layer; partition columns are put back in the declared order.
+def read_layer(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The given columns of a stored layer, in that order.
 
-    ``merge_schema`` reads every file footer to union the schemas; leave it
-    off for layers whose schema does not change, so large layers are opened
-    from one footer.
+    Types come from the declared schemas, so no file is opened to plan the
+    read and a layer without rows (and thus without files) gives no rows.
     """
-    reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
-    df = reader.parquet(path)
-    return df.select(*columns) if columns else df
+    return spark.read.schema(typed(columns)).parquet(path).select(*columns)
+
+
+def read_started(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """As ``read_layer``, for a layer that a stream fills: no rows before its first batch."""
+    if path_exists(spark, path):
+        return read_layer(spark, path, columns)
+    return spark.createDataFrame([], typed(columns))
 
 
 def by_day(df: DataFrame, files_per_day: int = 1, tasks: int | None = None) -> DataFrame:

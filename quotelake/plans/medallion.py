@@ -182,12 +182,12 @@ def backfill_silver(history: DataFrame, silver_path: str, first: str, last: str)
 
 
 def compact_by_day(spark: SparkSession, path: str, staging: str, files_per_day: int = 1) -> None:
-    """Rewrite a day-partitioned table into ``files_per_day`` files per day, rows unchanged.
+    """Rewrite the day-partitioned quote history into ``files_per_day`` files per day, rows unchanged.
 
     The rows are first copied to ``staging``; each day's folder is then
     replaced as a whole, so a reader sees a day's old files or its new ones.
     """
-    current = spark.read.parquet(path)
-    layers.write_table(current, staging)
-    copied = spark.read.parquet(staging).select(*current.columns)
+    columns = schemas.names(schemas.QUOTE_HISTORY)
+    layers.write_table(layers.read_layer(spark, path, columns), staging)
+    copied = layers.read_layer(spark, staging, columns)
     layers.write_by_day(copied, path, files_per_day=files_per_day, replace_days_only=True)

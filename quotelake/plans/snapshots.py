@@ -32,7 +32,13 @@ def write_snapshot(df: DataFrame, store: str, run_id: str | None = None) -> str:
     return run_id
 
 
+EMPTY_STORE = "Year int, Month int, Ticker string, AverageROI decimal(38,10), Volatility decimal(38,10), RunId string"
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """All runs; columns that only some runs have are NULL in the others."""
+    if not list_runs(spark, store):
+        return spark.createDataFrame([], EMPTY_STORE)
     return spark.read.option("mergeSchema", "true").parquet(store)
 
 
@@ -65,8 +71,7 @@ def current_run(spark: SparkSession, store: str) -> DataFrame:
     """
     runs = list_runs(spark, store)
     if not runs:
-        return spark.createDataFrame([], "Year int, Month int, Ticker string, AverageROI decimal(38,10), "
-                                         "Volatility decimal(38,10), RunId string")
+        return spark.createDataFrame([], EMPTY_STORE)
     rows = spark.read.parquet(f"{store}/RunId={runs[-1]}")
     return rows.drop("FileName").dropDuplicates().withColumn("RunId", F.lit(runs[-1]))
 

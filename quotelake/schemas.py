@@ -64,6 +64,12 @@ def names(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields]
 
 
+def typed(columns: list[str]) -> StructType:
+    """The schema of layer columns by name; a name has the same type in every layer."""
+    known = {f.name: f for s in (BRONZE, QUOTE_HISTORY, ASSET_SILVER, TREND_SILVER, GOLD) for f in s.fields}
+    return StructType([known[c] for c in columns])
+
+
 def ddl_columns(schema: StructType) -> str:
     """Column list for CREATE TABLE, e.g. ```Date` DATE, `Ticker` STRING``."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

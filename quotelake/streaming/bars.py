@@ -91,8 +91,8 @@ def start_bar_streams(spark: SparkSession, source_dir: str, store: str, files_pe
 
 
 def read_bars(spark: SparkSession, store: str) -> DataFrame:
-    return layers.read_layer(spark, f"{store}/bars", B.BAR_COLUMNS)
+    return layers.read_started(spark, f"{store}/bars", B.BAR_COLUMNS)
 
 
 def read_summary(spark: SparkSession, store: str) -> DataFrame:
-    return layers.read_layer(spark, f"{store}/gold", S.GOLD_COLUMNS)
+    return layers.read_started(spark, f"{store}/gold", S.GOLD_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import schemas
-from quotelake.plans.layers import write_table
+from quotelake.plans.layers import read_started, write_table
 from quotelake.sources import landing
 
 LINES_SCHEMA = "file_name string, line_no int, line string"
@@ -39,4 +39,4 @@ def start_bronze_ingest(spark: SparkSession, landing_dir: str, manifest: DataFra
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The ingested bronze rows (all batches)."""
-    return spark.read.parquet(bronze_path).select(*schemas.names(schemas.BRONZE))
+    return read_started(spark, bronze_path, schemas.names(schemas.BRONZE))

@@ -20,8 +20,12 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
+#: Reference SQL computes these in double; all other decimals must be equal to the last place.
+MEANS = {"AverageROI", "Volatility", "MarketOpening", "MarketClosing", "CloseStdDev", "MeanClose"}
+
+
+def _norm(v, exact=False):
+    if isinstance(v, decimal.Decimal) and not exact:
         return float(v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
@@ -42,9 +46,15 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel=1e-9, abs_tol=1e-9):
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel=1e-9, abs_tol=1e-9, columns=None):
+    """Equal as multisets; with ``columns`` named, decimals that aren't ``MEANS`` have no tolerance."""
+    exact = [c not in MEANS for c in columns or []]
+
+    def normal(row):
+        return tuple(_norm(v, bool(exact) and exact[i]) for i, v in enumerate(row))
+
+    a = sorted((normal(r) for r in actual), key=_key)
+    e = sorted((normal(r) for r in expected), key=_key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     bad = [(x, y) for x, y in zip(a, e) if len(x) != len(y) or not all(_close(p, q, rel, abs_tol) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
