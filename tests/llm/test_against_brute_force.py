@@ -1,8 +1,10 @@
 """Operators compared with plain Python over the same made-up rows."""
 
+import random
 import re
 
 from quotelake.llm.decontamination import contaminated_words
+from quotelake.llm.fuzzy_lines import repeated_lines
 from quotelake.llm.near_duplicates import near_duplicates
 from quotelake.llm.quality_rules import quality_rules
 from quotelake.llm.repeated_passages import without_repeats
@@ -113,3 +115,51 @@ def test_token_counts_equal_greedy_matching(spark):
     docs = made.documents(spark)
     expected = sorted((r.doc_id, sum(greedy(b" " + w) for w in split(r.text))) for r in docs.collect())
     assert sorted((r.doc_id, r.n_tokens) for r in token_counts(docs, pieces).collect()) == expected
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def check_repeated_lines(spark, lines):
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            longer = max(len(a), len(b))
+            if 5 * min(len(a), len(b)) >= 4 * longer and group[i] != group[j] and 5 * edits(a, b) <= longer:
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    expected = {i for i, g in enumerate(group) if g in group[:i]}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r.doc_id for r in repeated_lines(docs).collect() if r.removed} == expected
+    return len(expected)
+
+
+def test_short_lines_with_edits_anywhere(spark):
+    rnd = random.Random(3)
+    lines = []
+    for i in range(150):
+        line = list(rnd.choice(lines)) if i % 3 else rnd.choices("abcdefgh", k=rnd.randint(1, 36))
+        for _ in range(rnd.randint(0, len(line) // 5) if i % 3 else 0):
+            at = rnd.randrange(len(line))
+            line[at:at + rnd.randint(0, 1)] = rnd.choices("abcdefgh", k=rnd.randint(0 if len(line) > 1 else 1, 1))
+        lines.append("".join(line)[:40])
+    assert check_repeated_lines(spark, lines) > 60
+
+
+def test_longer_lines_with_a_changed_word(spark):
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 9))) for _ in range(300)]
+    lines = [rnd.choices(words, k=n) for n in range(8, 26)]
+    for line in lines[:18]:
+        for count in (1, 1, 2):
+            copy = list(line)
+            for _ in range(count):
+                copy[rnd.randrange(len(copy))] = rnd.choice(words)
+            lines.append(copy)
+    assert check_repeated_lines(spark, [" ".join(line) for line in lines]) > 40
