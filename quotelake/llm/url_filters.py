@@ -2,7 +2,8 @@
 
 Pages name their canonical address and redirect to others. Such links make
 addresses equivalent; the equivalence classes are connected components over
-all links. A url that no rule fits takes the decision of its class.
+all links. A url that no rule fits takes the decision of its class, which also
+counts addresses that are only linked to and are no pages themselves.
 """
 
 from __future__ import annotations
@@ -38,15 +39,37 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", F.xxhash64(host(url), F.regexp_replace(path(url), "/$", ""), query))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    def step(taken: Column, part: Column) -> Column:
+        return (F.when(part == ".", taken).when(part == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1))))
+                .otherwise(F.concat(taken, F.array(part))))
+
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(
+        F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step), "/")).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full url that ``target`` means on the page ``url``."""
+    place = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.regexp_extract(path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    full = (F.when(place == "", path(url)).when(place.startswith("/"), _without_dots(place))
+            .otherwise(_without_dots(F.concat(folder, place))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(host(url) != "", F.concat(F.lit("http://"), host(url), full, rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``a, b``: the addresses of pages and of what their canonical links and refreshing redirects name."""
+    """``from_url, to_url``: pages and what their canonical links and refreshing redirects name."""
     tags = F.regexp_extract_all("html", F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0))
     linking = F.filter(tags, lambda t: t.rlike(r"(?i)rel\s*=\s*[\"']?canonical\b|http-equiv\s*=\s*[\"']?refresh\b"))
     target = F.regexp_extract("tag", r"(?is)(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([^\"'>\s]+)", 1)
-    absolute = F.when(target.startswith("/") & ~target.startswith("//"),
-                      F.concat(F.lit("http://"), host(F.col("url")), target)).otherwise(target)
-    return (pages.select("url", F.explode(linking).alias("tag")).select("url", absolute.alias("target"))
-            .select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b")).where("a != b"))
+    return (pages.select("url", F.explode(linking).alias("tag")).select("url", target.alias("target"))
+            .where("target != ''").select(F.col("url").alias("from_url"),
+                                          resolved(F.col("target"), F.col("url")).alias("to_url")))
 
 
 def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,12 +96,20 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     links = page_links(pages)
     if redirects is not None:
-        links = links.union(redirects.select(address(F.col("from_url")), address(F.col("to_url"))))
-    parsed = stored(pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
-                                 address(F.col("url")).alias("node")), "pages")
-    ruled = parsed.join(_fitting_rules(parsed.select("host", "path").distinct(), rules), ["host", "path"], "left")
-    classes = stored(components(links), "classes")
-    decided = (ruled.where("allowed is not null").join(classes, "node").groupBy("component")
+        links = links.union(redirects.select("from_url", "to_url"))
+    links = stored(links.where(address(F.col("from_url")) != address(F.col("to_url"))), "links")
+
+    def places(url: Column) -> list[Column]:
+        return [host(url).alias("host"), path(url).alias("path"), address(url).alias("node")]
+
+    parsed = stored(pages.select("page_id", *places(F.col("url"))), "pages")
+    linked = links.select(F.explode(F.array("from_url", "to_url")).alias("url")).select(*places(F.col("url")))
+    known = parsed.select("host", "path", "node").union(linked).distinct()
+    fitting = stored(_fitting_rules(known.select("host", "path").distinct(), rules), "fitting")
+    ruled = parsed.join(fitting, ["host", "path"], "left")
+    classes = stored(components(links.select(address(F.col("from_url")).alias("a"), address(F.col("to_url")).alias("b"))),
+                     "classes")
+    decided = (known.join(fitting, ["host", "path"]).join(classes, "node").groupBy("component")
                .agg(F.max("allowed").alias("class_allowed")))
     aliases = classes.join(decided, "component").select("node", "class_allowed")
     allowed = F.coalesce("allowed", "class_allowed", F.lit(True))

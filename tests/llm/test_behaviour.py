@@ -63,6 +63,20 @@ def test_aliases_share_decisions_and_allow_wins(spark):
                         9: "allow"}
 
 
+def test_linked_addresses_that_are_no_pages_decide(spark):
+    link = '<link rel="canonical" href="{}">'
+    targets = ["https://a.bad.org/x", "//bad.org/x", "secret/1", "../secret/2", "/open/../secret/3", "?page=2", "other",
+               "mailto:me@bad.org"]
+    pages = spark.createDataFrame([(i, f"http://plain.net/{'in/' * (i == 3)}{i}", link.format(t))
+                                   for i, t in enumerate(targets)], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("bad.org", "/", False), ("plain.net", "/secret/", False)],
+                                  "h string, p string, a boolean")
+    moved = spark.createDataFrame([("http://plain.net/6", "http://bad.org/gone")], "from_url string, to_url string")
+    blocked = {r.page_id for r in url_verdicts(pages, rules).collect() if r.verdict == "block"}
+    assert blocked == {0, 1, 2, 3, 4}
+    assert {r.page_id for r in url_verdicts(pages, rules, moved).collect() if r.verdict == "block"} == blocked | {6}
+
+
 def test_near_equal_lines_go(spark):
     line = "please subscribe to our newsletter for weekly offers and further product news 2024"
     docs = spark.createDataFrame([(1, f"alpha beta gamma\n{line}\n12"), (2, f"{line.upper()}!\nsomething else here\n12"),
