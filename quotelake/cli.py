@@ -1,36 +1,56 @@
-"""Command line: run one job over a folder of tables and store or show its result.
+"""Command line: run one job and store or show its result.
 
-    python -m quotelake <job> <data_dir> [--out PATH] [--format parquet|json] [--master local[8]]
+    python -m quotelake <job> <argument>... [--out PATH] [--format parquet|json] [--master local[8]]
     python -m quotelake --list
+
+Arguments are given in order or as ``name=value``; ``--list`` shows them. Most
+jobs take ``data_dir``, the folder holding the tables as ``<name>.parquet``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
-from quotelake.jobs import analytics, daily, history, landing_checks, medallion, serving
+from quotelake.jobs import analytics, daily, history, lake, landing_checks, medallion, serving
 from quotelake.session import build_session, checkpoint_root
 
-_MODULES = [daily, analytics, landing_checks, history, serving, medallion]
+_MODULES = [daily, analytics, landing_checks, history, serving, medallion, lake]
+
+
+def available_jobs() -> dict[str, Callable]:
+    """Every job function ``(spark, ...) -> DataFrame`` by name."""
+    return {name: fn for module in _MODULES for name, fn in inspect.getmembers(module, inspect.isfunction)
+            if fn.__module__ == module.__name__ and not name.startswith("_")}
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
-def available_jobs() -> dict:
-    """Every job function ``(spark, data_dir) -> DataFrame`` by name."""
-    jobs = {}
-    for module in _MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_") and \
-                    list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
-                jobs[name] = fn
-    return jobs
+def job_arguments(job: Callable, given: list[str]) -> dict[str, str | int]:
+    """The job's keyword arguments from ``given``; a ValueError says what is missing or unknown."""
+    known = {p.name: p for p in _parameters(job)}
+    left, found = list(known), {}
+    for text in given:
+        name, equals, value = text.partition("=")
+        if not equals or name not in known:
+            name, value = next((n for n in left if n not in found), None), text
+        if name is None or name in found:
+            raise ValueError(f"too many arguments: {text}")
+        found[name] = int(value) if "int" in str(known[name].annotation) else value
+    missing = [n for n, p in known.items() if p.default is p.empty and n not in found]
+    if missing:
+        raise ValueError(f"missing arguments: {', '.join(missing)}")
+    return found
 
 
 def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="quotelake", description="Run a quotelake job.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs))
-    parser.add_argument("data_dir", nargs="?", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("arguments", nargs="*", help="the job's arguments, in order or as name=value")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
@@ -38,13 +58,16 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name in sorted(jobs):
-            print(f"{name}: {(jobs[name].__doc__ or '').strip().splitlines()[0]}")
+            takes = " ".join(p.name if p.default is p.empty else f"[{p.name}]" for p in _parameters(jobs[name]))
+            print(f"{name} {takes}: {(jobs[name].__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if not args.data_dir:
-        parser.error("data_dir is required")
+    try:
+        given = job_arguments(jobs[args.job], args.arguments)
+    except ValueError as problem:
+        parser.error(str(problem))
     spark = build_session(master=args.master)
     checkpoint_root(spark)
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, **given)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "json":

@@ -265,9 +265,9 @@ def top_monthly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_monthly_movers(_bars(spark, data_dir))
 
 
-def range_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker, the return over 2020-01-01..2023-12-31."""
-    return R.range_return(_bars(spark, data_dir), RANGE_START, RANGE_END)
+def range_return(spark: SparkSession, data_dir: str, first: str = RANGE_START, last: str = RANGE_END) -> DataFrame:
+    """Per ticker, the return over the days first to last, by default 2020-01-01 to 2023-12-31."""
+    return R.range_return(_bars(spark, data_dir), first, last)
 
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,7 +183,7 @@ def bronze_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"CREATE TABLE `{db}`.`QuoteHistoryByDay` ({schemas.ddl_columns(schemas.QUOTE_HISTORY)}) "
               f"USING parquet PARTITIONED BY (`Date`) LOCATION '{root}/QuoteHistoryByDay'")
-    catalog.overwrite_by_name(layers.by_day(read_quotes(spark, data_dir)), table)
+    catalog.overwrite_by_name(read_quotes(spark, data_dir), table)
     stored = spark.table(table)
     return (stored.where(F.col("Date").between(F.lit(RANGE_FIRST).cast("date"), F.lit(RANGE_LAST).cast("date")))
             .select(*schemas.names(schemas.QUOTE_HISTORY)))

@@ -118,9 +118,12 @@ def dashboard_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.facets(V.current_summary(_snapshots(spark, data_dir)))
 
 
-def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest summary's rows for one ticker and month (the first key of the run)."""
+def dashboard_slice(spark: SparkSession, data_dir: str, ticker: str | None = None, year: int | None = None,
+                    month: int | None = None) -> DataFrame:
+    """The newest summary's rows for one ticker, year and month; without all three, for the run's first key."""
     snaps = _snapshots(spark, data_dir)
+    if None not in (ticker, year, month):
+        return V.slice_summary(snaps, ticker, year, month)
     first = (V.current_summary(snaps).where(F.col("Ticker").isNotNull() & F.col("Year").isNotNull()
                                             & F.col("Month").isNotNull())
              .agg(F.min(F.struct("Ticker", "Year", "Month")).alias("k")).first()["k"])
@@ -134,9 +137,9 @@ def summary_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.chart_series(V.current_summary(_snapshots(spark, data_dir)))
 
 
-def gold_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest run started at or before 2024-09-15 00:00:00."""
-    return V.snapshot_as_of(_snapshots(spark, data_dir), SNAPSHOT_AS_OF)
+def gold_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The newest run started at or before a time, by default 2024-09-15 00:00:00."""
+    return V.snapshot_as_of(_snapshots(spark, data_dir), as_of)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +170,9 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).groupBy("RunId").agg(F.count(F.lit(1)).alias("Rows"))
 
 
-def gold_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold summary of the quote history as a new run, labelled with the run's start time."""
-    store = new_work_dir(spark, "gold_snapshot_write") + "/summaries"
-    label = P.write_snapshot(gold_summary(spark, data_dir), store)
+def gold_snapshot_write(spark: SparkSession, data_dir: str, store: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Publish the gold summary of the quote history as a new run of store, labelled run_id or with its start time."""
+    store = store or new_work_dir(spark, "gold_snapshot_write") + "/summaries"
+    label = P.write_snapshot(gold_summary(spark, data_dir), store, run_id)
     return P.read_run(spark, store, label).select(
         "RunId", "Year", "Month", "Ticker", "AverageROI", "Volatility")

@@ -92,9 +92,17 @@ def daily_trend(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("Date", "Ticker").agg(*_trend_aggs())
 
 
-def daily_aggregates(quotes: DataFrame) -> DataFrame:
-    """Bars and trend columns from a single aggregation (one shuffle for both tables)."""
-    return quotes.groupBy("Date", "Ticker").agg(*_bar_aggs(quotes), *_trend_aggs())
+def daily_aggregates(quotes: DataFrame, settle_ties: bool = False) -> DataFrame:
+    """Bars and trend columns from a single aggregation (one shuffle for both tables).
+
+    ``settle_ties`` picks open and close by ``settled``, so that recomputing a
+    day from rows in another order gives the same bar; it needs ``LoadedAt``.
+    """
+    bars = _bar_aggs(quotes)
+    if settle_ties:
+        bars[:2] = [F.max(settled("Open", last=False))["value"].alias("OpeningPrice"),
+                    F.max(settled("Close", last=True))["value"].alias("ClosingPrice")]
+    return quotes.groupBy("Date", "Ticker").agg(*bars, *_trend_aggs())
 
 
 def stamp_validity(df: DataFrame) -> DataFrame:

@@ -38,19 +38,25 @@ def load_bronze(lines: DataFrame, manifest: DataFrame, database: str) -> DataFra
     return lines.sparkSession.table(table).select(*schemas.names(schemas.BRONZE))
 
 
-def write_silver(bronze: DataFrame, database: str) -> DataFrame:
+def silver_tables(daily: DataFrame) -> dict[str, DataFrame]:
+    """The rows of both silver tables, by table name, from one daily aggregation."""
+    stamped = B.stamp_validity(daily)
+    return {catalog.ASSET_TABLE: stamped.select(*B.BAR_COLUMNS, *B.VALIDITY_COLUMNS),
+            catalog.TREND_TABLE: stamped.select(*B.TREND_COLUMNS, *B.VALIDITY_COLUMNS)}
+
+
+def write_silver(bronze: DataFrame, database: str, settle_ties: bool = False) -> DataFrame:
     """Build both silver tables from one daily aggregation and store them; returns the asset table.
 
+    Prices are cast to the tables' decimal type first, whatever type bronze has.
     The aggregation is persisted for the two writes so the quotes are
     shuffled once, not once per table.
     """
     spark = bronze.sparkSession
-    daily = B.daily_aggregates(bronze).persist()
+    daily = B.daily_aggregates(B.normalize_prices(bronze), settle_ties).persist()
     try:
-        asset = B.stamp_validity(daily).select(*B.BAR_COLUMNS, *B.VALIDITY_COLUMNS)
-        trend = B.stamp_validity(daily).select(*B.TREND_COLUMNS, *B.VALIDITY_COLUMNS)
-        catalog.overwrite_by_name(asset, f"{database}.{catalog.ASSET_TABLE}", allow_new_columns=True)
-        catalog.overwrite_by_name(trend, f"{database}.{catalog.TREND_TABLE}", allow_new_columns=True)
+        for table, rows in silver_tables(daily).items():
+            catalog.overwrite_by_name(rows, f"{database}.{table}", allow_new_columns=True)
     finally:
         daily.unpersist()
     return spark.table(f"{database}.{catalog.ASSET_TABLE}").select(*schemas.names(schemas.ASSET_SILVER))
@@ -64,7 +70,8 @@ def write_gold(asset: DataFrame, database: str) -> DataFrame:
 
 
 def full_refresh(lines: DataFrame, manifest: DataFrame, root: str, database: str,
-                 validate: bool = False, require_inputs: bool = False) -> DataFrame:
+                 validate: bool = False, require_inputs: bool = False,
+                 partition_by: dict[str, list[str]] | None = None) -> DataFrame:
     """Landing files -> bronze -> both silver tables -> gold, each layer stored; returns gold.
 
     All listed files are read in one load, so no load overwrites another's
@@ -72,11 +79,12 @@ def full_refresh(lines: DataFrame, manifest: DataFrame, root: str, database: str
     rerun after a stop at any layer) leaves the same four tables. With
     ``validate`` only clean lines reach bronze; with ``require_inputs`` the
     refresh stops before writing anything when a listed ticker has no data.
+    ``partition_by`` lays out tables that don't exist yet.
     """
     spark = lines.sparkSession
     if require_inputs:
         Q.require_inputs(manifest, lines)
-    catalog.create_layer_tables(spark, root, database)
+    catalog.create_layer_tables(spark, root, database, partition_by=partition_by)
     if validate:
         checked = Q.validate_lines(lines, manifest).where(F.col("Reason").isNull())
         catalog.overwrite_by_name(checked.select(*schemas.names(schemas.BRONZE)),

@@ -8,41 +8,34 @@ not parse become NULL, as a schema-typed CSV read does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import text as T
 from quotelake.operators.ranking import ranked
 from quotelake.schemas import BRONZE, LANDING_FIELDS, PRICE_FIELDS, names
+from quotelake.session import path_exists
+from quotelake.sources.paths import name_below
 
 # Seq = file's rank among listed files * 2^31 + line number: unique, and
 # increasing with (SourceFile, LineNo) because line numbers are ints.
 _LINE_BITS = 31
 
 
-def _plain_path(path: Column) -> Column:
-    """A file's path as its name is spelled: escapes resolved, one slash after ``file:``."""
-    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
-
-
-def _qualified(spark: SparkSession, root: str) -> str:
-    """``root`` with the scheme of its filesystem, as file listings give it."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
-
-
-def read_landing_text(spark: SparkSession, paths: str | list[str], root: str = "") -> DataFrame:
+def read_landing_text(spark: SparkSession, paths: str | list[str], root: str = "", nested: bool = False) -> DataFrame:
     """Read landing files as ``(file_name, line_no, line)`` with exact 1-based line numbers.
 
+    With ``nested``, every file at any depth below the ``paths`` is read.
+
     Files are split across tasks as usual. A line's number is its position in
     its split plus the line count of the file's earlier splits; those counts
     form a table with one row per split. ``root`` is removed from the front of
     each file's path to give its ``file_name``; it may be written with or
     without its scheme.
     """
-    raw = (spark.read.text(paths)
+    raw = (spark.read.option("recursiveFileLookup", nested).text(paths)
            .select(F.col("value").alias("line"),
-                   _plain_path(F.col("_metadata.file_path")).alias("_path"),
+                   name_below(spark, root, F.col("_metadata.file_path")).alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_rid")))
     splits = (raw.groupBy("_path", "_block")
@@ -50,16 +43,26 @@ def read_landing_text(spark: SparkSession, paths: str | list[str], root: str = "
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(splits, ["_path", "_block"])
-    prefix = _qualified(spark, root) + "/" if root else ""
-    name = F.col("_path")
-    if prefix:
-        name = F.when(F.startswith(name, F.lit(prefix)), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
     return numbered.select(
-        name.alias("file_name"),
+        F.col("_path").alias("file_name"),
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line")
 
 
+def read_landing_folder(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """The text of all files below ``folder``, at any depth; ``file_name`` is relative to it.
+
+    Spark's readers never show files whose name, or a folder's on the way,
+    starts with ``_`` or ``.``. If ``manifest`` lists such a file and it exists,
+    that is an error rather than a load without it.
+    """
+    unseen = [r["file_name"] for r in manifest.select("file_name").where(r"file_name rlike '(^|/)[_.]'").distinct().collect()]
+    present = [name for name in unseen if path_exists(spark, f"{folder.rstrip('/')}/{name}")]
+    if present:
+        raise ValueError(f"{len(present)} listed files have hidden names and can't be read: {present[:5]}")
+    return read_landing_text(spark, folder, root=folder, nested=True)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines that carry data: not the header (line 1) and not empty."""
     return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))

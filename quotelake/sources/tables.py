@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.sources.paths import name_below
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -91,3 +93,22 @@ def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
             .option("pathGlobFilter", "*.parquet")
             .option("mergeSchema", "true")
             .parquet(root))
+
+
+#: Columns of published summary files; early runs have no currency.
+SUMMARY_FILE = "Year int, Month int, Ticker string, AverageROI decimal(38,10), Volatility decimal(38,10), Currency string"
+
+
+def read_summary_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published summary file below ``folder`` as one table, with its name there as ``SourceFile``.
+
+    Files whose names end in ``.parquet`` are read at any depth, each row as
+    often as it is stored; other files are ignored. Columns match by name, and
+    those that a file lacks are NULL. The columns are declared, so no file is
+    opened to plan the read. A file that can't be read is an error, whatever
+    the session says about corrupt or missing files.
+    """
+    strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+    return (spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.parquet", **strict)
+            .schema(SUMMARY_FILE).parquet(folder)
+            .select("*", name_below(spark, folder, F.col("_metadata.file_path")).alias("SourceFile")))
