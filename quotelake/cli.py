@@ -5,15 +5,19 @@
 
 Arguments are given in order or as ``name=value``; ``--list`` shows them. Most
 jobs take ``data_dir``, the folder holding the tables as ``<name>.parquet``.
+The exit status is 1 if a job found that expected input is missing.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
+import warnings
 from collections.abc import Callable
 
 from quotelake.jobs import analytics, daily, history, lake, landing_checks, medallion, serving
+from quotelake.plans.layers import InputsMissing
 from quotelake.session import build_session, checkpoint_root
 
 _MODULES = [daily, analytics, landing_checks, history, serving, medallion, lake]
@@ -67,7 +71,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(str(problem))
     spark = build_session(master=args.master)
     checkpoint_root(spark)
-    result = jobs[args.job](spark, **given)
+    with warnings.catch_warnings(record=True) as raised:
+        warnings.simplefilter("always", InputsMissing)
+        result = jobs[args.job](spark, **given)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "json":
@@ -78,4 +84,6 @@ def main(argv: list[str] | None = None) -> int:
         result = result.persist()
         result.show(50, truncate=False)
         print(f"{result.count()} rows in all; --out stores them")
-    return 0
+    for warning in raised:
+        print(warning.message, file=sys.stderr)
+    return int(any(issubclass(w.category, InputsMissing) for w in raised))

@@ -140,9 +140,9 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_presence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest tickers for which no data line arrived."""
+    """Manifest tickers for which no data line arrived; a warning signals that there are any."""
     lines, manifest = _inputs(spark, data_dir)
-    return Q.input_presence_check(manifest, lines)
+    return layers.write_missing_inputs(Q.input_presence_check(manifest, lines), new_work_dir(spark, "missing_inputs"))
 
 
 def unlisted_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,26 +176,31 @@ def silver_backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_layer(spark, path, schemas.names(schemas.ASSET_SILVER))
 
 
-def bronze_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quote history partitioned by trading day; read one quarter back with partition pruning."""
-    root, db = new_work_dir(spark, "bronze_partitioned_write"), _database()
+def _table_by_day(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A new, empty catalog table for the quote history, laid out by trading day, and the folder it is in."""
+    root, db = new_work_dir(spark, name), _database()
     table = f"{db}.QuoteHistoryByDay"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    spark.sql(f"CREATE TABLE `{db}`.`QuoteHistoryByDay` ({schemas.ddl_columns(schemas.QUOTE_HISTORY)}) "
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE TABLE {table} ({schemas.ddl_columns(schemas.QUOTE_HISTORY)}) "
               f"USING parquet PARTITIONED BY (`Date`) LOCATION '{root}/QuoteHistoryByDay'")
+    return table, root
+
+
+def bronze_partitioned_write(spark: SparkSession, data_dir: str, first: str = RANGE_FIRST, last: str = RANGE_LAST) -> DataFrame:
+    """Store the quote history by trading day; read the days first to last back, by default one quarter."""
+    table, _ = _table_by_day(spark, "bronze_partitioned_write")
     catalog.overwrite_by_name(read_quotes(spark, data_dir), table)
-    stored = spark.table(table)
-    return (stored.where(F.col("Date").between(F.lit(RANGE_FIRST).cast("date"), F.lit(RANGE_LAST).cast("date")))
+    return (spark.table(table).where(F.col("Date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
             .select(*schemas.names(schemas.QUOTE_HISTORY)))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by day as loads leave it, then compact each day into one file."""
-    root = new_work_dir(spark, "bronze_compaction")
-    path = f"{root}/history"
-    layers.write_table(read_quotes(spark, data_dir), path, ["Date"])
-    M.compact_by_day(spark, path, f"{root}/staging")
-    return layers.read_layer(spark, path, schemas.names(schemas.QUOTE_HISTORY))
+    table, root = _table_by_day(spark, "bronze_compaction")
+    layers.write_table(read_quotes(spark, data_dir), f"{root}/QuoteHistoryByDay", ["Date"])
+    spark.catalog.recoverPartitions(table)
+    M.compact_by_day(spark, table, root)
+    return spark.table(table).select(*schemas.names(schemas.QUOTE_HISTORY))
 
 
 # Reference SQL: rows stored in the four tables, with the silver layer dropped.

@@ -156,8 +156,11 @@ def snapshot_run_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.run_list(_snapshots(spark, data_dir))
 
 
-def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the published runs into a run-partitioned store and keep the newest three."""
+def snapshot_retention(spark: SparkSession, data_dir: str, keep: int = RETAINED_RUNS) -> DataFrame:
+    """Copy the published runs into a new run-partitioned store and keep only the newest, by default three.
+
+    The files of older runs go too, since this job has just written them itself.
+    """
     root = new_work_dir(spark, "snapshot_retention")
     store = f"{root}/summaries"
     snaps = _snapshots(spark, data_dir)
@@ -166,8 +169,13 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     P.register_store(spark, store, table, "`Year` INT, `Month` INT, `Ticker` STRING, "
                      "`AverageROI` DECIMAL(38,10), `Volatility` DECIMAL(38,10), `Currency` STRING, "
                      "`FileName` STRING")
-    P.retain_newest(spark, table, RETAINED_RUNS)
-    return spark.table(table).groupBy("RunId").agg(F.count(F.lit(1)).alias("Rows"))
+    kept = P.retain_newest(spark, table, keep)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(store).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for run in P.list_runs(spark, store):
+        if run not in kept:
+            files.delete(path(f"{store}/RunId={run}"), True)
+    return P.read_store(spark, store).groupBy("RunId").agg(F.count(F.lit(1)).alias("Rows"))
 
 
 def gold_snapshot_write(spark: SparkSession, data_dir: str, store: str | None = None, run_id: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import bars as B
 from quotelake.operators import summary as S
+from quotelake.operators.sets import split_by_keys
 from quotelake.plans import catalog, layers
 from quotelake.plans import medallion as M
 from quotelake.session import ensure_checkpoint_dir
@@ -66,15 +67,6 @@ def silver_days(tables: dict[str, DataFrame]) -> DataFrame:
         "TotalMarketVolume", "MarketOpening", "MarketClosing")
 
 
-def _split(rows: DataFrame, keys: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``rows`` whose ``names`` are among ``keys``, and the others; NULL equals NULL."""
-    keys = keys.select(*[F.col(n).alias(f"_{n}") for n in names]).distinct()
-    same = F.lit(True)
-    for name in names:
-        same = same & F.col(name).eqNullSafe(F.col(f"_{name}"))
-    return rows.join(keys, same, "left_semi"), rows.join(keys, same, "left_anti")
-
-
 def _replace(rows: DataFrame, touched: DataFrame, root: str, database: str, table: str) -> DataFrame:
     """Replace the months of ``table`` that ``touched`` names by ``rows``, also where none are left.
 
@@ -85,7 +77,7 @@ def _replace(rows: DataFrame, touched: DataFrame, root: str, database: str, tabl
     rows = rows.checkpoint(eager=True)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     layers.write_table(rows.hint("rebalance", tasks, *MONTHS), path, MONTHS, replace_partitions_only=True)
-    for emptied in _split(touched.select(*MONTHS).distinct(), rows, MONTHS)[1].collect():
+    for emptied in split_by_keys(touched.select(*MONTHS).distinct(), rows, MONTHS)[1].collect():
         folder = "/".join(f"{p}={'__HIVE_DEFAULT_PARTITION__' if emptied[p] is None else emptied[p]}" for p in MONTHS)
         layers.write_table(rows.limit(0).drop(*MONTHS), f"{path}/{folder}")
     spark.catalog.refreshTable(f"{database}.{table}")
@@ -112,15 +104,15 @@ def recall_files(spark: SparkSession, root: str, database: str, recalled: Column
     touched = layers.on_months(keys)
 
     def corrected(table: str, names: list[str], fresh: DataFrame) -> DataFrame:
-        others = _split(tables[table].where(touched), keys, names)[1]
+        others = split_by_keys(tables[table].where(touched), keys, names)[1]
         return _replace(others.unionByName(fresh, allowMissingColumns=True), keys, root, database, table)
 
     kept = _replace(bronze.where(touched & ~gone), keys, root, database, catalog.BRONZE_TABLE)
-    days = B.daily_aggregates(_split(kept, keys, ["Date", "Ticker"])[0], settle_ties="LoadedAt" in kept.columns)
+    days = B.daily_aggregates(split_by_keys(kept, keys, ["Date", "Ticker"])[0], settle_ties="LoadedAt" in kept.columns)
     of_month = {"Year": F.year("Date"), "Month": F.month("Date")}
     silver = {table: corrected(table, ["Date", "Ticker"], fresh.withColumns(of_month))
               for table, fresh in M.silver_tables(days).items()}
-    summary = S.monthly_summary(_split(silver[catalog.ASSET_TABLE], keys, [*MONTHS, "Ticker"])[0])
+    summary = S.monthly_summary(split_by_keys(silver[catalog.ASSET_TABLE], keys, [*MONTHS, "Ticker"])[0])
     corrected(catalog.GOLD_TABLE, [*MONTHS, "Ticker"], summary)
 
 

@@ -7,7 +7,9 @@ days uses dynamic partition overwrite, so every other day is left untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.schemas import PRICE_FIELDS, typed
@@ -116,6 +118,22 @@ def write_validated(validated: DataFrame, root: str) -> tuple[str, str]:
     return clean_path, quarantine_path
 
 
+class InputsMissing(UserWarning):
+    """Expected input has not arrived. ``warnings.simplefilter("error", InputsMissing)`` makes it stop a program."""
+
+
+def write_missing_inputs(missing: DataFrame, path: str) -> DataFrame:
+    """Store a report of tickers without input, and warn with ``InputsMissing`` if it has rows; returns it.
+
+    The rows are counted while they are written, so that the report is computed once.
+    """
+    found = Observation("missing inputs")
+    write_table(missing.observe(found, F.count(F.lit(1)).alias("tickers")), path)
+    if found.get["tickers"]:
+        warnings.warn(f"{found.get['tickers']} tickers have no input; {path} lists them", InputsMissing, stacklevel=2)
+    return missing.sparkSession.read.schema(missing.schema).parquet(path)
+
+
 def write_json_records(df: DataFrame, path: str) -> str:
     """Write one JSON object per row; NULL values are written as ``null``, never dropped."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -7,13 +7,17 @@ silver days and gold months they touch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators import bars as B
 from quotelake.operators import quality as Q
 from quotelake.operators import summary as S
+from quotelake.operators.sets import split_by_keys
 from quotelake.plans import catalog, layers
 from quotelake.session import ensure_checkpoint_dir
 from quotelake.sources import landing
@@ -105,16 +109,16 @@ def new_history_rows(lines: DataFrame, manifest: DataFrame, loaded_at: str) -> D
 def merge_rows(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert by ticker-day: new rows replace every stored row of the (Date, Ticker) they cover.
 
-    Stored rows with a NULL date are kept, unless they came from a landing
-    line that is merged again (same file and line number), so merging the
-    same files twice stores each line once. New rows are all kept. Tickers
-    match exactly.
+    A new row with a NULL date replaces the one that an earlier merge stored
+    from the same landing line (file and line number), so merging the same
+    files twice stores each line once. Other stored rows are kept, and so are
+    all new ones. Tickers match exactly.
     """
     keys = new_rows.where(F.col("Date").isNotNull()).select("Date", "Ticker").distinct()
-    lines = new_rows.select("SourceFile", "LineNo").distinct()
-    kept = (as_history(history)
-            .join(keys, ["Date", "Ticker"], "left_anti")
-            .join(lines, ["SourceFile", "LineNo"], "left_anti"))
+    lines = new_rows.where(F.col("Date").isNull()).select(
+        F.col("SourceFile").alias("_file"), F.col("LineNo").alias("_line")).distinct()
+    again = F.col("Date").isNull() & (F.col("SourceFile") == F.col("_file")) & (F.col("LineNo") == F.col("_line"))
+    kept = as_history(history).join(keys, ["Date", "Ticker"], "left_anti").join(lines, again, "left_anti")
     return kept.select(*HISTORY_COLUMNS).unionByName(as_history(new_rows))
 
 
@@ -134,22 +138,24 @@ def upsert_history(history_path: str, new_rows: DataFrame) -> DataFrame:
     return new_rows.select("Date", "Ticker").distinct()
 
 
-def refresh_silver_days(history_path: str, silver_path: str, days: DataFrame) -> None:
-    """Recompute the asset bars of the given trading days from the history and replace those days."""
-    spark = days.sparkSession
-    stored = layers.read_layer(spark, history_path, HISTORY_COLUMNS).where(layers.on_days(days))
-    bars = B.asset_silver(stored).checkpoint(eager=True)
+def refresh_silver_days(history_path: str, silver_path: str, keys: DataFrame) -> None:
+    """Recompute the asset bars of the given ``Date, Ticker`` from the history; other bars of these days stay as stored."""
+    spark, columns = keys.sparkSession, schemas.names(schemas.ASSET_SILVER)
+    on_days = layers.on_days(keys)
+    rows = split_by_keys(layers.read_layer(spark, history_path, HISTORY_COLUMNS).where(on_days), keys, ["Date", "Ticker"])[0]
+    others = split_by_keys(layers.read_layer(spark, silver_path, columns).where(on_days), keys, ["Date", "Ticker"])[1]
+    bars = others.unionByName(B.asset_silver(rows)).checkpoint(eager=True)
     layers.write_by_day(bars, silver_path, replace_days_only=True)
 
 
-def refresh_gold_months(silver_path: str, gold_path: str, months: DataFrame) -> None:
-    """Recompute the gold summary of the given (Year, Month) from stored silver and replace them."""
-    spark = months.sparkSession
-    wanted = layers.on_months(months, year="_y", month="_m")
-    chosen = (layers.read_layer(spark, silver_path, schemas.names(schemas.ASSET_SILVER))
-              .withColumns({"_y": F.year("Date"), "_m": F.month("Date")})
-              .where(wanted).drop("_y", "_m"))
-    gold = S.monthly_summary(chosen).checkpoint(eager=True)
+def refresh_gold_months(silver_path: str, gold_path: str, keys: DataFrame) -> None:
+    """Recompute the gold summary of the given ``Year, Month, Ticker`` from stored silver; others stay as stored."""
+    spark, names = keys.sparkSession, ["Year", "Month", "Ticker"]
+    bars = (layers.read_layer(spark, silver_path, schemas.names(schemas.ASSET_SILVER))
+            .withColumns({"Year": F.year("Date"), "Month": F.month("Date")}).where(layers.on_months(keys)))
+    others = split_by_keys(read_gold(spark, gold_path).where(layers.on_months(keys)), keys, names)[1]
+    fresh = S.monthly_summary(split_by_keys(bars, keys, names)[0])
+    gold = others.select(*S.GOLD_COLUMNS).unionByName(fresh).checkpoint(eager=True)
     layers.write_table(gold.withColumns({"_Year": F.col("Year"), "_Month": F.col("Month")}).hint("rebalance", "_Year", "_Month"),
                        gold_path, ["_Year", "_Month"], replace_partitions_only=True)
 
@@ -173,12 +179,11 @@ def build_stored_layers(history: DataFrame, root: str) -> dict[str, str]:
 
 
 def incremental_refresh(paths: dict[str, str], new_rows: DataFrame) -> DataFrame:
-    """Merge new rows into the stored history, then refresh only the touched silver days and gold months."""
+    """Merge new rows into the stored history, then refresh only the touched ticker-days and ticker-months."""
     spark = new_rows.sparkSession
     keys = upsert_history(paths["history"], new_rows)
-    days = keys.select("Date").distinct()
-    refresh_silver_days(paths["history"], paths["silver"], days)
-    months = days.select(F.year("Date").alias("Year"), F.month("Date").alias("Month")).distinct()
+    refresh_silver_days(paths["history"], paths["silver"], keys)
+    months = keys.select(F.year("Date").alias("Year"), F.month("Date").alias("Month"), "Ticker").distinct()
     refresh_gold_months(paths["silver"], paths["gold"], months)
     return read_gold(spark, paths["gold"])
 
@@ -189,13 +194,24 @@ def backfill_silver(history: DataFrame, silver_path: str, first: str, last: str)
     layers.write_by_day(B.asset_silver(in_range), silver_path, replace_days_only=True)
 
 
-def compact_by_day(spark: SparkSession, path: str, staging: str, files_per_day: int = 1) -> None:
-    """Rewrite the day-partitioned quote history into ``files_per_day`` files per day, rows unchanged.
+def compact_by_day(spark: SparkSession, table: str, folder: str, files_per_day: int = 1) -> None:
+    """Rewrite a day-partitioned catalog table into ``files_per_day`` files per day, rows unchanged.
 
-    The rows are first copied to ``staging``; each day's folder is then
-    replaced as a whole, so a reader sees a day's old files or its new ones.
+    All days are first written anew below ``folder``. Then one day after the
+    other is switched to its new files in the catalog, so that a reader sees
+    either a day's old files or its new ones. The table keeps its own location.
+    Its old files stay where they are, for readers that already use them and
+    for the storage's lifecycle rules.
     """
-    columns = schemas.names(schemas.QUOTE_HISTORY)
-    layers.write_table(layers.read_layer(spark, path, columns), staging)
-    copied = layers.read_layer(spark, staging, columns)
-    layers.write_by_day(copied, path, files_per_day=files_per_day, replace_days_only=True)
+    path = f"{folder.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
+    stored = spark.table(table)
+    layers.write_by_day(stored, path, files_per_day=files_per_day)
+
+    def switch(row: Row) -> None:
+        day = "NULL" if row["Date"] is None else f"'{row['Date']}'"
+        name = "__HIVE_DEFAULT_PARTITION__" if row["Date"] is None else row["Date"]
+        spark.sql(f"ALTER TABLE {table} PARTITION (`Date` = {day}) SET LOCATION '{path}/Date={name}'")
+
+    with ThreadPoolExecutor(8) as catalog_calls:
+        list(catalog_calls.map(switch, stored.select("Date").distinct().collect()))
+    spark.catalog.refreshTable(table)

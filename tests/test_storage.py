@@ -18,6 +18,7 @@ from quotelake.sources import landing
 from quotelake.sources.tables import QUOTE_COLUMNS, read_manifest, read_quote_lines, read_quotes
 from quotelake.streaming import bars as bar_streams
 from quotelake.streaming import ingest
+from tests.fixtures import quotes_small
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,7 @@ def test_overwrite_rejects_unknown_columns_and_evolves_when_allowed(spark):
 
 
 def test_upsert_replaces_ticker_days_and_incremental_equals_full(spark, small):
-    history = read_quotes(spark, small)
+    history = read_quotes(spark, small).where("Date is null or Date >= '2024-11-15'")
     new_rows = M.new_history_rows(read_quote_lines(spark, small), read_manifest(spark, small), "2025-02-01 00:00:00")
     root = _fresh()
     paths = M.build_stored_layers(history, root)
@@ -79,6 +80,14 @@ def test_upsert_replaces_ticker_days_and_incremental_equals_full(spark, small):
     assert _rows(layers.read_layer(spark, paths["history"], M.HISTORY_COLUMNS)) == _rows(merged)
 
 
+def test_corrected_line_leaves_other_days_alone(spark):
+    """A line's new date replaces that day's rows; what the line gave before stays on its own day."""
+    columns = schemas.names(schemas.QUOTE_HISTORY)
+    first = quotes_small(spark).select(*columns, F.lit(2).alias("LineNo"))
+    moved = first.where("Seq = 1").withColumn("Date", F.lit("2024-03-01").cast("date"))
+    assert M.merge_rows(first, moved).count() == first.count() + 1
+
+
 def test_merging_the_same_lines_twice_stores_them_once(spark):
     import datetime as dt
     from decimal import Decimal as D
@@ -100,22 +109,31 @@ def test_merging_the_same_lines_twice_stores_them_once(spark):
         ("new.csv", D(3)), ("new.csv", D(4)), ("old.csv", D(2))]
 
 
-def test_day_layout_prunes_and_compaction_keeps_rows(spark, small):
-    root = _fresh()
-    quotes = read_quotes(spark, small)
+def test_day_layout_prunes(spark, small):
+    root, quotes = _fresh(), read_quotes(spark, small).where("Date between '2023-12-01' and '2024-04-30'")
     layers.write_table(quotes, f"{root}/h", ["Date"])
-    before = len(glob.glob(f"{root}/h/*/*.parquet"))
-    M.compact_by_day(spark, f"{root}/h", f"{root}/staging")
-    after = len(glob.glob(f"{root}/h/*/*.parquet"))
-    days = len(glob.glob(f"{root}/h/Date=*"))
-    assert after == days <= before
-    assert _rows(spark.read.parquet(f"{root}/h").select(*quotes.columns)) == _rows(quotes)
     ranged = layers.read_days(spark, f"{root}/h", "2024-01-01", "2024-03-31")
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(Date" in plan
     assert ranged.count() == quotes.where(F.col("Date").between("2024-01-01", "2024-03-31")).count()
 
 
+def test_compaction_switches_days_to_one_file_each(spark):
+    root, table = _fresh(), f"h_{uuid.uuid4().hex[:8]}"
+    quotes = quotes_small(spark)
+    quotes = quotes.union(quotes.withColumn("Date", F.lit(None).cast("date"))).union(quotes)
+    spark.sql(f"CREATE TABLE {table} ({schemas.ddl_columns(schemas.QUOTE_HISTORY)}) USING parquet "
+              f"PARTITIONED BY (`Date`) LOCATION '{root}/h'")
+    layers.write_table(quotes.repartition(5), f"{root}/h", ["Date"])
+    spark.catalog.recoverPartitions(table)
+    before = {*glob.glob(f"{root}/h/*/*.parquet")}
+    M.compact_by_day(spark, table, root)
+    files = [r[0] for r in spark.table(table).select("_metadata.file_path").distinct().collect()]
+    assert len(files) == len({os.path.dirname(f) for f in files}) == 5 < len(before)
+    assert _rows(spark.table(table).select(*quotes.columns)) == _rows(quotes)
+    assert before == {*glob.glob(f"{root}/h/*/*.parquet")}
+
+
 def test_snapshot_store_replaces_only_its_run_and_retains_newest(spark):
     store = _fresh() + "/s"
     df = spark.createDataFrame([(2024, 1, "AAA", None, None)], schemas.GOLD)
