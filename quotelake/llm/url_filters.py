@@ -79,7 +79,7 @@ def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     return (places.select("host", "path", F.explode(parents).alias("parent"))
             .join(rules.toDF("parent", "start", "allowed"), "parent").where(F.col("path").startswith(F.col("start")))
             .withColumn("rule", F.concat("parent", "start"))
-            .groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "rule", "allowed")).alias("best"))
+            .groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "allowed", "rule")).alias("best"))
             .select("host", "path", "best.rule", "best.allowed"))
 
 

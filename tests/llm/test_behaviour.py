@@ -63,6 +63,13 @@ def test_aliases_share_decisions_and_allow_wins(spark):
                         9: "allow"}
 
 
+def test_allow_wins_between_rules_of_equal_length(spark):
+    pages = spark.createDataFrame([(1, "http://a.b.org/xyz", None)], "page_id long, url string, html string")
+    for first, second in ((True, False), (False, True)):
+        rules = spark.createDataFrame([("a.b.org", "/", first), ("b.org", "/xy", second)], "h string, p string, a boolean")
+        assert url_verdicts(pages, rules).first().verdict == "allow"
+
+
 def test_linked_addresses_that_are_no_pages_decide(spark):
     link = '<link rel="canonical" href="{}">'
     targets = ["https://a.bad.org/x", "//bad.org/x", "secret/1", "../secret/2", "/open/../secret/3", "?page=2", "other",
@@ -87,6 +94,16 @@ def test_near_equal_lines_go(spark):
     assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[2] == "something else here\n12"
 
 
+def test_unique_lines_of_rows_without_id_stay(spark):
+    once = ["the river was frozen for most of that winter", "nobody had counted the boats along the quay"]
+    docs = spark.createDataFrame(
+        [(None, f"{once[0]}\ncome back tomorrow for more news", "a"), (None, f"come back tomorrow for more news\n{once[1]}", "b"),
+         (7, once[0].replace("river", "lake of the northern valley"), "c"), (7, "come back tomorrow for more news", "d")],
+        "doc_id long, text string, _gone string")
+    left = {r[1]: r.text for r in without_lines(docs, repeated_lines(docs)).select("doc_id", "_gone", "text").collect()}
+    assert left == {"a": once[0], "b": once[1], "c": docs.where("_gone = 'c'").first().text, "d": "come back tomorrow for more news"}
+
+
 def test_misspelled_insults_score_high(spark):
     # The insult and the labels are made up for this test.
     rows = [(i, f"you are a total blorfhead {i}" if i % 2 else f"you are a good friend {i}", i % 2) for i in range(60)]
