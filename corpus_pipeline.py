@@ -65,9 +65,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     plan = mixture(docs).where(F.size("shards") > 0).groupBy("doc_id", "text_key").agg(F.max("shards").alias("_shards"))
     plan = sent_whole(stored(_keyed(plan, "_shards"), "plan"), BROADCAST_ROWS)
-    copies = docs.join(plan, _same_document(plan)).select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
-    return (copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "doc_id", "_copy"))
-            .select(*docs.columns))
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_whole"))
+    copies = whole.join(plan, _same_document(plan)).select("_whole", F.posexplode("_shards").alias("_copy", "_shard"))
+    return (copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "_whole.doc_id", "_copy"))
+            .select("_whole.*"))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
