@@ -16,11 +16,11 @@ import sys
 import warnings
 from collections.abc import Callable
 
-from quotelake.jobs import analytics, daily, history, lake, landing_checks, medallion, serving
+from quotelake.jobs import analytics, daily, history, lake, landing_checks, medallion, risk, serving
 from quotelake.plans.layers import InputsMissing
 from quotelake.session import build_session, checkpoint_root
 
-_MODULES = [daily, analytics, landing_checks, history, serving, medallion, lake]
+_MODULES = [daily, analytics, risk, landing_checks, history, serving, medallion, lake]
 
 
 def available_jobs() -> dict[str, Callable]:

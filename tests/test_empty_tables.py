@@ -2,13 +2,14 @@
 
 import pytest
 
-from quotelake.jobs import analytics, history, medallion, serving
+from quotelake.jobs import analytics, history, medallion, risk, serving
 from tests.compare import TABLES
 
 JOBS = [medallion.bronze_upsert, medallion.medallion_incremental_refresh, medallion.silver_backfill_range,
         medallion.bronze_compaction, medallion.bronze_partitioned_write, medallion.medallion_refresh,
         serving.gold_snapshot_write, history.bar_history_build, history.corrections_replay,
-        analytics.volume_weighted_index, analytics.market_beta]
+        analytics.volume_weighted_index, analytics.market_beta, risk.value_at_risk_backtest,
+        risk.volatility_forecast, risk.momentum_backtest, risk.correlated_peers]
 
 
 @pytest.fixture(scope="module")
