@@ -3,7 +3,7 @@
 Of every ``WINDOW`` neighbouring ``GRAM``-word hashes the smallest is kept as a
 fingerprint. Two texts that share ``SPAN`` = GRAM + WINDOW - 1 words in a row
 share at least one fingerprint inside them. Shared fingerprints are then
-extended word by word to see whether the whole span is equal.
+extended to the spans around them, which must be equal word for word.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from quotelake.sources.tables import read_table
 
 GRAM, WINDOW = 6, 8
 SPAN = GRAM + WINDOW - 1
-_REACH = SPAN - GRAM
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Up to so many rows of fingerprints or matched documents are sent to every executor.
@@ -29,48 +28,57 @@ def _words() -> Column:
 
 
 def _fingerprints(text_words: Column) -> Column:
-    return let(runs(text_words, GRAM), lambda g: F.array_distinct(F.transform(
+    """The smallest word-run hash of every window."""
+    return let(runs(text_words, GRAM), lambda g: F.transform(
         F.slice(g, 1, F.greatest(F.size(g) - (WINDOW - 1), F.lit(0))),
-        lambda x, i: F.least(x, *[F.get(g, i + j) for j in range(1, WINDOW)]))))
+        lambda x, i: F.least(x, *[F.get(g, i + j) for j in range(1, WINDOW)])))
 
 
-def _places(text_words: Column, wanted: Column) -> Column:
-    """Every place of a wanted word run, with the words before it (nearest first) and after it."""
-    def at(w: Column) -> Column:
-        found = F.filter(F.transform(runs(w, GRAM), lambda g, i: F.struct(g.alias("gram"), i.alias("at"))),
-                         lambda x: F.array_contains(wanted, x["gram"]))
-        return F.transform(found, lambda x: F.struct(
-            x["gram"].alias("gram"), x["at"].alias("at"),
-            F.reverse(F.slice(w, F.greatest(x["at"] - _REACH, F.lit(0)) + 1,
-                              F.least(x["at"], F.lit(_REACH)))).alias("before"),
-            F.slice(w, x["at"] + GRAM + 1, F.lit(_REACH)).alias("after")))
-    return let(text_words, at)
+def _placed(fingerprints: Column) -> Column:
+    """Each fingerprint as ``gram`` with the neighbouring windows that have it: ``first`` to before ``end``."""
+    def merged(grams: Column) -> Column:
+        changes = F.filter(F.transform(grams, lambda x, i: F.when((i == 0) | (x != F.get(grams, i - 1)), i)),
+                           lambda i: i.isNotNull())
+        return let(changes, lambda c: F.transform(c, lambda i, n: F.struct(
+            F.get(grams, i).alias("gram"), i.alias("first"), F.coalesce(F.get(c, n + 1), F.size(grams)).alias("end"))))
 
+    return let(fingerprints, merged)
 
-def _agreeing(x: Column, y: Column) -> Column:
-    """How many leading entries two arrays share."""
-    return let(F.zip_with(x, y, lambda a, b: F.coalesce(a == b, F.lit(False))), lambda same: F.when(
-        F.array_position(same, F.lit(False)) == 0, F.size(same)).otherwise(
-            (F.array_position(same, F.lit(False)) - 1).cast("int")))
+
+def _passages(text_words: Column, starts: Column) -> Column:
+    """The ``SPAN`` words from each of ``starts`` on, joined by a space."""
+    return let(text_words, lambda w: F.transform(starts, lambda i: F.struct(
+        i.alias("start"), F.array_join(F.slice(w, i + 1, SPAN), " ").alias("passage"))))
 
 
 def _long_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    long_items = items.where(F.size("words") >= SPAN).withColumn("wanted", _fingerprints(F.col("words")))
-    prints = sent_whole(stored(long_items.select(F.explode("wanted").alias("gram")).distinct(), "prints"),
-                        BROADCAST_ROWS)
-    matched = stored(docs.select("doc_id", "text_key", F.explode(_fingerprints(_words())).alias("gram"))
-                     .join(prints, "gram").groupBy("doc_id", "text_key")
-                     .agg(F.collect_set("gram").alias("wanted")), "matched")
-    same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.text_key") == F.col("m.text_key"))
-    in_docs = docs.alias("d").join(sent_whole(matched, BROADCAST_ROWS).alias("m"), same).select(
-        "d.doc_id", "d.text_key", F.inline(_places(_words(), F.col("wanted"))))
-    in_items = long_items.select("item_id", F.inline(_places(F.col("words"), F.col("wanted")))).select(
-        "item_id", "gram", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
-    back, on = _agreeing(F.col("before"), F.col("item_before")), _agreeing(F.col("after"), F.col("item_after"))
-    return (in_docs.join(in_items, "gram").withColumn("back", back).withColumn("on", on)
-            .where(F.col("back") + F.col("on") >= _REACH)
-            .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("back")).alias("start"),
-                    (F.col("at") + GRAM + F.col("on")).alias("end")))
+    """Passages that begin where a document and an item share a fingerprint, and are equal in both.
+
+    Each window of a document meets only the items that hold the same passage,
+    so repetitive texts don't multiply the rows.
+    """
+    long_items = items.where(F.size("words") >= SPAN)
+    prints = sent_whole(stored(long_items.select(F.explode(_fingerprints(F.col("words"))).alias("gram")).distinct(),
+                               "prints"), BROADCAST_ROWS)
+    key = ["doc_id", "text_key"]
+
+    def same(found: DataFrame) -> Column:
+        return F.col("d.doc_id").eqNullSafe(found["doc_id"]) & (F.col("d.text_key") == found["text_key"])
+
+    matched = sent_whole(stored(docs.select(*key, F.explode(F.array_distinct(_fingerprints(_words()))).alias("gram"))
+                                .join(prints, "gram").select(*key).distinct(), "matched"), BROADCAST_ROWS)
+    near = stored(docs.alias("d").join(matched, same(matched), "left_semi").select(*key, _words().alias("words"))
+                  .dropDuplicates(key), "near")
+    shared = (near.select(*key, F.inline(_placed(_fingerprints(F.col("words"))))).join(prints, "gram")
+              .groupBy(*key).agg(F.collect_list(F.struct("first", "end")).alias("shared")))
+    starts = F.flatten(F.transform("shared", lambda s: F.sequence(s["first"], s["end"] - 1)))
+    in_docs = near.alias("d").join(shared, same(shared)).select(
+        "d.doc_id", "d.text_key", F.inline(_passages(F.col("words"), starts)))
+    everywhere = F.sequence(F.lit(0), F.size("words") - SPAN)
+    in_items = long_items.select("item_id", F.explode(F.array_distinct(
+        _passages(F.col("words"), everywhere)["passage"])).alias("passage"))
+    return in_docs.join(in_items, "passage").select(
+        "doc_id", "text_key", "item_id", "start", (F.col("start") + SPAN).alias("end"))
 
 
 def _short_hits(docs: DataFrame, items: DataFrame, length: int) -> DataFrame:

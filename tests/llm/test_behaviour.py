@@ -3,8 +3,9 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from quotelake.llm.decontamination import contaminated_words
+from quotelake.llm.decontamination import _long_hits, contaminated_words
 from quotelake.llm.fuzzy_lines import repeated_lines, without_lines
 from quotelake.llm.mixing import mixture
 from quotelake.llm.near_duplicates import near_duplicates
@@ -84,6 +85,20 @@ def test_linked_addresses_that_are_no_pages_decide(spark):
     assert {r.page_id for r in url_verdicts(pages, rules, moved).collect() if r.verdict == "block"} == blocked | {6}
 
 
+def test_repetitive_texts_meet_an_item_once_per_word(spark):
+    """Made-up texts that repeat one word or a few: the joined rows grow with the text, not with its square."""
+    def hit_rows(n):
+        docs = spark.createDataFrame([(1, "na " * n), (2, "la di da " * n)], "doc_id bigint, text string")
+        items = spark.createDataFrame([(1, "na " * n), (2, "da la di " * n)], "item_id bigint, text string")
+        found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contaminated_words(docs, items).collect()}
+        assert found == {1: (n, n, ["1"]), 2: (3 * n, 3 * n, ["2"])}
+        split = [t.select(*t.columns[:1], F.xxhash64("text").alias("text_key"), "text", F.split(F.trim("text"), " ").alias("words"))
+                 for t in (docs, items)]
+        return _long_hits(*split).count()
+
+    assert hit_rows(400) < 4 * 400
+
+
 def test_near_equal_lines_go(spark):
     line = "please subscribe to our newsletter for weekly offers and further product news 2024"
     docs = spark.createDataFrame([(1, f"alpha beta gamma\n{line}\n12"), (2, f"{line.upper()}!\nsomething else here\n12"),
