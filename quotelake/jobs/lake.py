@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.plans import catalog, lake
+from quotelake.plans import catalog, drift, lake
 from quotelake.sources import tables
 
 
@@ -30,3 +30,8 @@ def recall_files(spark: SparkSession, root: str, database: str, files: str) -> D
 def read_summary_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every published summary file below folder as one table, with the file of each row."""
     return tables.read_summary_archive(spark, folder)
+
+
+def audit_lake(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """Every stored silver and gold row of the lake at root that no longer agrees with its bronze quotes."""
+    return drift.drift(spark, root, database)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.cli import available_jobs, job_arguments
 from quotelake.jobs import lake as jobs
 from quotelake.plans import catalog, lake
+from quotelake.plans.drift import drift
 from quotelake.sources.tables import read_summary_archive
 from tests.fixtures import SMALL, _q, quotes_small
 
@@ -112,6 +113,29 @@ def test_recall_equals_a_load_without_the_files(spark, name):
     assert rows(lake.rebuild_from_bronze(spark, root, name)) == expected
 
 
+def test_drift_names_each_damaged_row(spark, name):
+    root = folder()
+    tables = lake.load_quotes(spark.createDataFrame([*SMALL, (None, *SMALL[0][1:])], quotes_small(spark).schema), root, name)
+    assert drift(spark, root, name).count() == 0
+    before = rows(tables)
+    asset, gold = (tables[t].checkpoint() for t in (catalog.ASSET_TABLE, catalog.GOLD_TABLE))
+    lost, wrong = asset.where("Date is not null").orderBy("Date", "Ticker").limit(2).collect()
+    one = F.struct("Date", "Ticker")
+    key = {r: F.struct(F.lit(r.Date).alias("Date"), F.lit(r.Ticker).alias("Ticker")) for r in (lost, wrong)}
+    damaged = asset.where(F.col("Date").isNull() | (one != key[lost])).withColumn(
+        "HighPrice", F.when(F.col("Date").isNotNull() & (one == key[wrong]), None).otherwise(F.col("HighPrice")))
+    catalog.overwrite_by_name(damaged, f"{name}.{catalog.ASSET_TABLE}")
+    stale = gold.limit(1).withColumn("Ticker", F.lit("gone"))
+    catalog.overwrite_by_name(gold.union(stale), f"{name}.{catalog.GOLD_TABLE}")
+    old = stale.first()
+    assert {tuple(r) for r in drift(spark, root, name).collect()} == {
+        (catalog.ASSET_TABLE, lost.Date, None, None, lost.Ticker, "missing"),
+        (catalog.ASSET_TABLE, wrong.Date, None, None, wrong.Ticker, "changed"),
+        (catalog.GOLD_TABLE, None, old.Year, old.Month, "gone", "extra")}
+    lake.rebuild_from_bronze(spark, root, name)
+    assert rows(lake.open_lake(spark, root, name)) == before
+
+
 def test_summary_archive(spark):
     root = folder()
     old = spark.createDataFrame([("AAA", 1, 2024)], "Ticker string, Month int, Year int").withColumn("AverageROI", F.lit(1).cast("decimal(38,10)"))
