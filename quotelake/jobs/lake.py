@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.plans import catalog, drift, lake
+from quotelake.plans import catalog, drift, lake, refreshes
+from quotelake.sources import landing as L
 from quotelake.sources import tables
 
 
@@ -35,3 +36,16 @@ def read_summary_archive(spark: SparkSession, folder: str) -> DataFrame:
 def audit_lake(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Every stored silver and gold row of the lake at root that no longer agrees with its bronze quotes."""
     return drift.drift(spark, root, database)
+
+
+def store_refresh(spark: SparkSession, landing: str, manifest: str, root: str, refresh: str) -> DataFrame:
+    """Store what the listed CSV files below landing give as a new refresh, and make it the current one; returns gold."""
+    listed = _manifest(spark, manifest)
+    refreshes.refresh_from(L.parse_landing(L.read_landing_folder(spark, landing, listed), listed), root, refresh)
+    return refreshes.read_refresh(spark, root)[catalog.GOLD_TABLE]
+
+
+def restore_refresh(spark: SparkSession, root: str, refresh: str) -> DataFrame:
+    """Return all tables at root to the state that refresh left; returns their rows counted by month and ticker."""
+    refreshes.restore(spark, root, refresh)
+    return refreshes.contents(refreshes.read_refresh(spark, root))

@@ -49,7 +49,7 @@ def restore(spark: SparkSession, root: str, refresh: str) -> None:
 
 
 def refresh_from(quotes: DataFrame, root: str, refresh: str) -> None:
-    """Store the four tables that ``quotes`` (with ``LoadedAt``) give as ``refresh``, and let readers see them.
+    """Store the four tables that ``quotes`` give as ``refresh``, and let readers see them.
 
     A refresh that stopped half-way was never visible; running it again
     replaces its tables. One that readers have seen can't be stored again.
@@ -61,7 +61,7 @@ def refresh_from(quotes: DataFrame, root: str, refresh: str) -> None:
     by_day = ["Date", "Ticker", "Seq"]
     write_table(quotes.repartitionByRange(*by_day).sortWithinPartitions(*by_day), f"{folder}/{catalog.BRONZE_TABLE}")
     bronze = spark.read.parquet(f"{folder}/{catalog.BRONZE_TABLE}")
-    days = B.daily_aggregates(B.normalize_prices(bronze), settle_ties=True).persist()
+    days = B.daily_aggregates(B.normalize_prices(bronze), settle_ties="LoadedAt" in bronze.columns).persist()
     try:
         for table, rows in medallion.silver_tables(days).items():
             write_table(rows, f"{folder}/{table}")

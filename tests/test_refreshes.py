@@ -1,9 +1,11 @@
 """A lake that can return to an earlier refresh, on made-up quotes."""
 
+import os
 import tempfile
 
 import pytest
 
+from quotelake.jobs import lake as jobs
 from quotelake.plans import catalog, refreshes
 from tests.fixtures import SMALL, quotes_small
 
@@ -31,3 +33,14 @@ def test_a_bad_load_is_undone_and_can_be_restored(spark):
         refreshes.refresh_from(quotes, root, "good")
     with pytest.raises(ValueError, match="no complete refresh"):
         refreshes.restore(spark, root, "never")
+
+
+def test_refreshes_from_files(spark):
+    landing, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name, lines in {"a.csv": ["Date,Open,High,Low,Close,AdjClose,Volume", "2024-05-02,1,1,1,1,1,1", "2024-05-03,1,1,1,3,3,1"],
+                        "manifest.csv": ["file_name,ticker", "a.csv,AAA"]}.items():
+        with open(os.path.join(landing, name), "w") as file:
+            file.write("\n".join(lines))
+    assert [r.AverageROI for r in jobs.store_refresh(spark, landing, f"{landing}/manifest.csv", root, "may").collect()] == [2]
+    row, = jobs.restore_refresh(spark, root, "may").collect()
+    assert (row.Year, row.Month, row.Ticker, row.QuoteRows, row.AssetBars, row.TrendBars) == (2024, 5, "AAA", 2, 2, 2)
