@@ -4,8 +4,9 @@ Quotes arrive as Parquet files with the stored history's columns. A row is on
 time when it has a trading day and was loaded before midnight of that day plus
 four days; other rows go to a side table and never reach the bars. The bars are
 a streaming aggregation in update mode: each micro-batch emits the bars it
-changed and ``foreachBatch`` replaces just those trading days in the stored
-table; the monthly summary is then recomputed for the months of those days.
+changed and ``foreachBatch`` replaces them in the stored table. It is laid out
+by month, as a load that spans years would otherwise write thousands of tiny day
+files; the monthly summary is then recomputed for the rewritten months.
 Re-running a micro-batch after a failure writes the same rows again, and the
 checkpoints make a restart resume where the last run stopped.
 """
@@ -26,6 +27,7 @@ QUOTES_SCHEMA = ("quote_date date, ticker string, open_price decimal(38,10), hig
                  "low_price decimal(38,10), close_price decimal(38,10), adj_close decimal(38,10), "
                  "volume bigint, seq bigint, source_file string, loaded_at timestamp_ntz")
 MAX_DELAY_DAYS = 3
+MONTHS = ["Year", "Month"]
 
 
 def on_time(max_delay_days: int = MAX_DELAY_DAYS) -> Column:
@@ -40,28 +42,28 @@ def quote_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
     return raw.select([F.col(s).alias(d) for s, d in QUOTE_COLUMNS.items()])
 
 
-def _merge_days(updated: DataFrame, path: str) -> None:
-    """Replace the trading days of ``updated`` in the day-partitioned table at ``path``."""
+def _by_month(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` by their ``Year`` and ``Month``; other months of the table at ``path`` stay as they are.
+
+    Streams run without adaptive execution, which ignores rebalance hints, so
+    the rows are dealt out by range: a task then writes few months, and a large
+    month is shared by several tasks.
+    """
+    layers.write_table(rows.repartitionByRange(*MONTHS, "Ticker"), path, MONTHS, replace_partitions_only=True)
+
+
+def _merge_bars(updated: DataFrame, path: str) -> DataFrame:
+    """Replace the bars of ``updated`` in the table at ``path``; returns all bars of the months that it touches."""
     spark = updated.sparkSession
     ensure_checkpoint_dir(spark)
-    updated = updated.checkpoint(eager=True)
+    updated = (updated.select(*B.BAR_COLUMNS).withColumns({"Year": F.year("Date"), "Month": F.month("Date")})
+               .checkpoint(eager=True))
     if path_exists(spark, path):
-        stored = layers.read_layer(spark, path, B.BAR_COLUMNS).where(layers.on_days(updated))
+        stored = layers.read_layer(spark, path, updated.columns).where(layers.on_months(updated))
         others = stored.join(updated.select("Date", "Ticker"), ["Date", "Ticker"], "left_anti")
-        merged = others.unionByName(updated.select(*B.BAR_COLUMNS)).checkpoint(eager=True)
-    else:
-        merged = updated.select(*B.BAR_COLUMNS)
-    layers.write_by_day(merged, path, replace_days_only=True)
-
-
-def _refresh_months(bars_path: str, gold_path: str, days: DataFrame) -> None:
-    spark = days.sparkSession
-    months = days.select(F.year("Date").alias("Year"), F.month("Date").alias("Month")).distinct()
-    chosen = (layers.read_layer(spark, bars_path, B.BAR_COLUMNS)
-              .withColumns({"_y": F.year("Date"), "_m": F.month("Date")})
-              .where(layers.on_months(months, year="_y", month="_m")).drop("_y", "_m"))
-    gold = S.monthly_summary(chosen).checkpoint(eager=True)
-    layers.write_table(gold.hint("rebalance", "Year", "Month"), gold_path, ["Year", "Month"], replace_partitions_only=True)
+        updated = others.unionByName(updated).checkpoint(eager=True)
+    _by_month(updated, path)
+    return updated
 
 
 def start_bar_streams(spark: SparkSession, source_dir: str, store: str, files_per_trigger: int = 1,
@@ -79,9 +81,10 @@ def start_bar_streams(spark: SparkSession, source_dir: str, store: str, files_pe
     bars = B.daily_bars(quotes.where(ok))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_days(batch, f"{store}/bars")
+        months = _merge_bars(batch, f"{store}/bars")
         if with_summary:
-            _refresh_months(f"{store}/bars", f"{store}/gold", batch.select("Date").distinct())
+            layers.write_table(S.monthly_summary(months).hint("rebalance", *MONTHS), f"{store}/gold", MONTHS,
+                               replace_partitions_only=True)
 
     updates = (bars.writeStream.outputMode("update").foreachBatch(upsert)
                .option("checkpointLocation", f"{store}/_checkpoints/bars"))

@@ -245,6 +245,28 @@ def test_bar_stream_sets_late_and_undated_rows_aside(spark):
     assert [(g.Year, g.Month, g.AverageROI) for g in gold] == [(2024, 1, D(2))]
 
 
+def _stream_of_two_months(spark, root):
+    """Made-up quotes of 40 tickers on 20 days of two months, run through the bar streams."""
+    days = F.date_add(F.lit("2024-01-20").cast("date"), (F.col("id") % 20).cast("int"))
+    price = F.lit(5).cast("decimal(38,10)")
+    rows = spark.range(800).select(
+        days.alias("quote_date"), F.concat(F.lit("T"), F.floor(F.col("id") / 20)).alias("ticker"),
+        *[price.alias(c) for c in ("open_price", "high_price", "low_price", "close_price", "adj_close")],
+        F.lit(1).cast("bigint").alias("volume"), F.col("id").alias("seq"), F.lit("a.csv").alias("source_file"),
+        days.cast("timestamp_ntz").alias("loaded_at"))
+    rows.write.parquet(f"{root}/landing")
+    for q in bar_streams.start_bar_streams(spark, f"{root}/landing", f"{root}/store", files_per_trigger=100, with_summary=True):
+        q.awaitTermination()
+
+
+def test_streamed_bars_are_stored_as_few_files(spark):
+    root = _fresh()
+    _stream_of_two_months(spark, root)
+    assert bar_streams.read_bars(spark, f"{root}/store").count() == 800
+    # Each of the 8 tasks writes one range of months and tickers.
+    assert len(glob.glob(f"{root}/store/bars/**/*.parquet", recursive=True)) <= 9
+
+
 def test_a_busy_day_is_split_over_files(spark):
     rows = spark.range(0, 200_000, 1, 8).select(
         F.date_add(F.lit("2024-01-01").cast("date"), F.when(F.col("id") % 100 == 0, F.col("id") / 100 % 5 + 1)
