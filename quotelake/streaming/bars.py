@@ -83,8 +83,7 @@ def start_bar_streams(spark: SparkSession, source_dir: str, store: str, files_pe
     def upsert(batch: DataFrame, batch_id: int) -> None:
         months = _merge_bars(batch, f"{store}/bars")
         if with_summary:
-            layers.write_table(S.monthly_summary(months).hint("rebalance", *MONTHS), f"{store}/gold", MONTHS,
-                               replace_partitions_only=True)
+            _by_month(S.monthly_summary(months), f"{store}/gold")
 
     updates = (bars.writeStream.outputMode("update").foreachBatch(upsert)
                .option("checkpointLocation", f"{store}/_checkpoints/bars"))

@@ -267,6 +267,13 @@ def test_streamed_bars_are_stored_as_few_files(spark):
     assert len(glob.glob(f"{root}/store/bars/**/*.parquet", recursive=True)) <= 9
 
 
+def test_streamed_summaries_are_stored_as_few_files(spark):
+    root = _fresh()
+    _stream_of_two_months(spark, root)
+    assert bar_streams.read_summary(spark, f"{root}/store").count() == 80
+    assert len(glob.glob(f"{root}/store/gold/**/*.parquet", recursive=True)) <= 9
+
+
 def test_a_busy_day_is_split_over_files(spark):
     rows = spark.range(0, 200_000, 1, 8).select(
         F.date_add(F.lit("2024-01-01").cast("date"), F.when(F.col("id") % 100 == 0, F.col("id") / 100 % 5 + 1)
