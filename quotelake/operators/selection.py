@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quotelake.operators.ranking import ranked
 from quotelake.operators.returns import with_daily_returns
 
-#: Tickers compared with as many others in one task; their returns fill two matrices of that height.
-BLOCK = 256
+#: Fewest and most tickers compared with as many others in one task; their returns fill two matrices of that height.
+SMALL_BLOCK, LARGE_BLOCK = 256, 1536
+#: Between the two sizes, the tickers are split into so many blocks. Every return is shuffled once per block.
+BLOCKS = 4
 
 
 def momentum_backtest(closes: DataFrame, lookback: int = 12, parts: int = 10, base: float = 100.0) -> DataFrame:
@@ -81,7 +83,12 @@ def _correlations(x: np.ndarray, in_x: np.ndarray, y: np.ndarray, in_y: np.ndarr
     return n, np.clip(out, -1, 1)
 
 
-def correlated_peers(closes: DataFrame, k: int = 5, min_days: int = 20, block: int = BLOCK) -> DataFrame:
+def _block_size(tickers: int) -> int:
+    """How many tickers form a block, so that more tickers make larger blocks before they make more of them."""
+    return min(max(-(-tickers // BLOCKS), SMALL_BLOCK), LARGE_BLOCK)
+
+
+def correlated_peers(closes: DataFrame, k: int = 5, min_days: int = 20, block: int | None = None) -> DataFrame:
     """For each ticker the ``k`` others whose daily returns correlate most with its own.
 
     Two tickers are compared on the days on which both have a return, if there
@@ -89,13 +96,15 @@ def correlated_peers(closes: DataFrame, k: int = 5, min_days: int = 20, block: i
     Correlations are ranked after rounding to 8 places; ties go to the smaller
     ticker. Every ticker is compared with every other, in blocks: a task
     multiplies the returns of two blocks and keeps the best ``k`` per ticker,
-    so what is shuffled and ranked afterwards stays small.
+    so what is ranked afterwards stays small. ``block`` sets how many tickers
+    form a block; by default that depends on their number.
     """
     series = (with_daily_returns(closes).where(F.col("DailyReturn").isNotNull())
               .groupBy("Ticker").agg(F.sort_array(F.collect_list(F.struct(F.unix_date("Date").alias("day"), "DailyReturn")))
                                      .alias("_all"), F.min("DailyReturn").alias("_low"), F.max("DailyReturn").alias("_high"))
               .where((F.size("_all") >= min_days) & (F.col("_low") < F.col("_high"))))
-    blocks = max(-(-closes.select("Ticker").distinct().count() // block), 1)
+    tickers = closes.select("Ticker").distinct().count()
+    blocks = max(-(-tickers // (block or _block_size(tickers))), 1)
     own = F.pmod(F.xxhash64("Ticker"), F.lit(blocks)).cast("int")
     paired = (series.select("Ticker", own.alias("own"), F.col("_all.day").alias("days"),
                             F.col("_all.DailyReturn").alias("returns"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from quotelake.operators.risk import value_at_risk_backtest
-from quotelake.operators.selection import correlated_peers, momentum_backtest
+from quotelake.operators.selection import _block_size, correlated_peers, momentum_backtest
 
 DAY = datetime.date(2020, 1, 1)
 
@@ -47,6 +47,11 @@ def test_peers_are_the_same_however_tickers_are_split(spark, block):
     assert actual == {t: [(u, n, pytest.approx(c, abs=1e-7)) for u, n, c in p] for t, p in expected.items() if p}
 
 
+def test_ten_times_the_tickers_are_not_shuffled_ten_times_as_often():
+    copies = {n: -(-n // _block_size(n)) for n in (600, 3_000, 6_000, 36_000)}
+    assert copies == {600: 3, 3_000: 4, 6_000: 4, 36_000: 24}
+
+
 def test_momentum_holds_the_risen_tenth_and_counts_delisted_tickers_as_flat(spark):
     rows = []
     for i in range(11):
