@@ -61,7 +61,10 @@ def refresh_from(quotes: DataFrame, root: str, refresh: str) -> None:
     by_day = ["Date", "Ticker", "Seq"]
     write_table(quotes.repartitionByRange(*by_day).sortWithinPartitions(*by_day), f"{folder}/{catalog.BRONZE_TABLE}")
     bronze = spark.read.parquet(f"{folder}/{catalog.BRONZE_TABLE}")
-    days = B.daily_aggregates(B.normalize_prices(bronze), settle_ties="LoadedAt" in bronze.columns).persist()
+    # Dealt out by ranges of days, the sorted rows are shuffled nearly as they lie. That compresses better than sums
+    # dealt out by hash.
+    by_range = B.normalize_prices(bronze).repartitionByRange("Date", "Ticker")
+    days = B.daily_aggregates(by_range, settle_ties="LoadedAt" in bronze.columns).persist()
     try:
         for table, rows in medallion.silver_tables(days).items():
             write_table(rows, f"{folder}/{table}")

@@ -44,3 +44,16 @@ def test_refreshes_from_files(spark):
     assert [r.AverageROI for r in jobs.store_refresh(spark, landing, f"{landing}/manifest.csv", root, "may").collect()] == [2]
     row, = jobs.restore_refresh(spark, root, "may").collect()
     assert (row.Year, row.Month, row.Ticker, row.QuoteRows, row.AssetBars, row.TrendBars) == (2024, 5, "AAA", 2, 2, 2)
+
+
+def test_refreshes_take_less_room_than_the_default_format(spark):
+    # Made-up quotes of 50 tickers on 40 days.
+    rows = spark.range(2000).selectExpr(
+        "date_add(date'2024-01-01', cast(id % 40 as int)) as Date", "concat('T', id % 50) as Ticker",
+        *[f"cast((id * {n}) % 997 as decimal(38,10)) as {c}" for n, c in enumerate(("Open", "High", "Low", "Close", "AdjClose"), 3)],
+        "id as Volume", "id as Seq", "concat('a', id % 50, '.csv') as SourceFile", "timestamp_ntz'2024-03-01 00:00:00' as LoadedAt")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refreshes.refresh_from(rows, root, "only")
+    for table in refreshes.read_refresh(spark, root).values():
+        files = table.inputFiles()
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
