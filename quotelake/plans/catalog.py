@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quotelake import schemas
 from quotelake.operators.sets import union_by_name
+from quotelake.plans.layers import COMPRESSION
 from quotelake.session import path_exists
 
 BRONZE_TABLE = "StockQuotesBronze"
@@ -72,7 +73,7 @@ def create_layer_tables(spark: SparkSession, root: str, database: str,
             schema = StructType([*schema, *(StructField(c, IntegerType()) for c in parts if c not in known)])
             part_sql = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in parts)})" if parts else ""
             spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} ({schemas.ddl_columns(schema)}) "
-                      f"USING parquet{part_sql} LOCATION '{root.rstrip('/')}/{table}'")
+                      f"USING parquet OPTIONS (compression '{COMPRESSION}'){part_sql} LOCATION '{root.rstrip('/')}/{table}'")
             if parts and path_exists(spark, f"{root.rstrip('/')}/{table}"):
                 spark.catalog.recoverPartitions(name)
             created.append(name)

@@ -34,7 +34,8 @@ def _disagreeing(stored: DataFrame, fresh: DataFrame, table: str) -> DataFrame:
             .union(fresh.select(*columns, F.lit(0), F.lit(1))))
     changed = reduce(or_, [_differs(c) for c in columns if c not in keys], F.sum("_stored") > 1)
     problem = (F.when(F.sum("_stored") == 0, "missing").when(F.sum("_fresh") == 0, "extra").when(changed, "changed"))
-    found = both.groupBy(*keys).agg(problem.alias("Problem")).where(F.col("Problem").isNotNull())
+    # A key has hardly more than two rows, which are smaller than partial lows, highs and counts of all their columns.
+    found = both.repartition(*keys).groupBy(*keys).agg(problem.alias("Problem")).where(F.col("Problem").isNotNull())
     return found.withColumn("TableName", F.lit(table))
 
 
@@ -52,7 +53,8 @@ def drift(spark: SparkSession, root: str, database: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     tables = lake.open_lake(spark, root, database)
     bronze = tables[catalog.BRONZE_TABLE]
-    days = B.daily_aggregates(B.normalize_prices(bronze), settle_ties="LoadedAt" in bronze.columns).checkpoint(eager=True)
+    by_range = B.normalize_prices(bronze).repartitionByRange("Date", "Ticker")
+    days = B.daily_aggregates(by_range, settle_ties="LoadedAt" in bronze.columns).checkpoint(eager=True)
     fresh = medallion.silver_tables(days)
     fresh[catalog.GOLD_TABLE] = S.monthly_summary(fresh[catalog.ASSET_TABLE])
     return union_by_name([_disagreeing(tables[table], rows, table) for table, rows in fresh.items()]).select(

@@ -117,6 +117,8 @@ def test_drift_names_each_damaged_row(spark, name):
     root = folder()
     tables = lake.load_quotes(spark.createDataFrame([*SMALL, (None, *SMALL[0][1:])], quotes_small(spark).schema), root, name)
     assert drift(spark, root, name).count() == 0
+    stored = [f for table in lake.open_lake(spark, root, name).values() for f in table.inputFiles()]
+    assert stored and all(f.endswith(".zstd.parquet") for f in stored)
     before = rows(tables)
     asset, gold = (tables[t].checkpoint() for t in (catalog.ASSET_TABLE, catalog.GOLD_TABLE))
     lost, wrong = asset.where("Date is not null").orderBy("Date", "Ticker").limit(2).collect()
