@@ -19,6 +19,9 @@ from quotelake.sources.tables import read_manifest, read_quote_lines, read_quote
 BACKFILL_CUTOFF = "2024-06-30 00:00:00"
 BACKFILL_FIRST, BACKFILL_LAST = "2024-01-01", "2024-06-30"
 RANGE_FIRST, RANGE_LAST = "2024-01-01", "2024-03-31"
+# Files that hold each day before compaction. Their number doesn't grow with the history, as it would with a file
+# for every task that finds rows of a day.
+LOADED_FILES = 2
 # Load time stamped on rows merged from newly landed files.
 MERGE_LOADED_AT = "2025-02-01 00:00:00"
 
@@ -195,9 +198,9 @@ def bronze_partitioned_write(spark: SparkSession, data_dir: str, first: str = RA
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history by day as loads leave it, then compact each day into one file."""
+    """Store the history by day in several files a day, then compact each day into one file."""
     table, root = _table_by_day(spark, "bronze_compaction")
-    layers.write_table(read_quotes(spark, data_dir), f"{root}/QuoteHistoryByDay", ["Date"])
+    layers.write_by_day(read_quotes(spark, data_dir), f"{root}/QuoteHistoryByDay", files_per_day=LOADED_FILES)
     spark.catalog.recoverPartitions(table)
     M.compact_by_day(spark, table, root)
     return spark.table(table).select(*schemas.names(schemas.QUOTE_HISTORY))

@@ -204,8 +204,9 @@ def compact_by_day(spark: SparkSession, table: str, folder: str, files_per_day:
     for the storage's lifecycle rules.
     """
     path = f"{folder.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
-    stored = spark.table(table)
-    layers.write_by_day(stored, path, files_per_day=files_per_day)
+    layers.write_by_day(spark.table(table), path, files_per_day=files_per_day)
+    # The new files name the days: there are fewer of them to open than old ones.
+    days = layers.read_layer(spark, path, ["Date"]).distinct().collect()
 
     def switch(row: Row) -> None:
         day = "NULL" if row["Date"] is None else f"'{row['Date']}'"
@@ -213,5 +214,5 @@ def compact_by_day(spark: SparkSession, table: str, folder: str, files_per_day:
         spark.sql(f"ALTER TABLE {table} PARTITION (`Date` = {day}) SET LOCATION '{path}/Date={name}'")
 
     with ThreadPoolExecutor(8) as catalog_calls:
-        list(catalog_calls.map(switch, stored.select("Date").distinct().collect()))
+        list(catalog_calls.map(switch, days))
     spark.catalog.refreshTable(table)

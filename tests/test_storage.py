@@ -4,16 +4,19 @@ import glob
 import os
 import tempfile
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.jobs.medallion import bronze_compaction
 from quotelake.operators import bars as B
 from quotelake.operators import summary as S
 from quotelake.plans import catalog, layers
 from quotelake.plans import medallion as M
 from quotelake.plans import snapshots as P
+from quotelake.session import checkpoint_root
 from quotelake.sources import landing
 from quotelake.sources.tables import QUOTE_COLUMNS, read_manifest, read_quote_lines, read_quotes
 from quotelake.streaming import bars as bar_streams
@@ -134,6 +137,17 @@ def test_compaction_switches_days_to_one_file_each(spark):
     assert before == {*glob.glob(f"{root}/h/*/*.parquet")}
 
 
+def test_days_are_stored_in_few_files_before_compaction_however_the_history_is_split(spark, small):
+    data, days = _fresh(), "quote_date between '2024-01-02' and '2024-01-05'"
+    quotes = spark.read.parquet(f"{small}/quotes.parquet").where(days).crossJoin(spark.range(40))
+    quotes.withColumn("seq", F.col("seq") + F.col("id")).drop("id").repartition(6).write.parquet(f"{data}/quotes.parquet")
+    stored = f"{checkpoint_root(spark).removeprefix('file:')}/quotelake/bronze_compaction-*/QuoteHistoryByDay/*/*.parquet"
+    others = {*glob.glob(stored)}
+    assert _rows(bronze_compaction(spark, data)) == _rows(read_quotes(spark, data))
+    per_day = Counter(os.path.dirname(f) for f in {*glob.glob(stored)} - others)
+    assert per_day and {*per_day.values()} == {2}
+
+
 def test_snapshot_store_replaces_only_its_run_and_retains_newest(spark):
     store = _fresh() + "/s"
     df = spark.createDataFrame([(2024, 1, "AAA", None, None)], schemas.GOLD)
