@@ -4,8 +4,14 @@ Every distinct set of word shingles gets a signature of ``CHUNKS * CHUNK``
 symbols of 16 bits. Signatures that differ in fewer than ``2 * CHUNKS``
 symbols must, by the pigeonhole principle, have a chunk with at most one
 differing symbol. Each chunk is therefore indexed once for every symbol left
-out, and all such pairs meet under an equal key. Links are confirmed on the
-full shingle sets.
+out, and all such pairs meet under an equal key.
+
+Sets that meet form families. In a large family of near copies most pairs meet
+but many are no links, so members are not compared pair by pair. Each is
+reduced to what sets it apart from the shingles that most of its family share.
+Sets with few such differences are linked for certain; all others can only be
+linked with sets that share enough of theirs, and only those are compared, on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.graph import crowded, linked_groups, sent_whole, stored
+from quotelake.llm.graph import components, crowded, sent_whole, stored
 from quotelake.llm.words import LOWER, find_words, hash_runs, hash_words, mix, small_batches, text_bytes
 from quotelake.sources.tables import read_table
 
@@ -99,6 +105,79 @@ def _links(percent: int):
     return run
 
 
+def _families(keyed: DataFrame) -> DataFrame:
+    """``family, node``: nodes that share a key are together in at least one family; most nodes have only one."""
+    lead = keyed.groupBy("key").agg(F.min(F.xxhash64("node")).alias("lead"))
+    near = keyed.join(lead, "key").groupBy("node").agg(F.min("lead").alias("lead"))
+    family = keyed.join(near, "node").groupBy("key").agg(F.min("lead").alias("family"))
+    return keyed.join(family, "key").select("family", "node").distinct()
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = batch.column("shingles").to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("family").to_numpy(), [len(s) // 8 for s in sets])),
+             pa.array(np.frombuffer(b"".join(sets), np.int64))], names=["family", "shingle"])
+
+
+def _differences(percent: int):
+    """Sets with the differences ``D`` and ``E`` from one centre are linked if, and only if, they share at least
+    ``(slack(D) + slack(E)) / (2 * (100 + percent))`` of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart, slack = [], []
+            for own, centre in zip(batch.column("shingles"), batch.column("centre"), strict=True):
+                own = np.frombuffer(own.as_buffer(), np.int64)
+                centre = centre.values.to_numpy() if centre.is_valid else own[:0]
+                apart.append(np.setxor1d(own, centre, assume_unique=True))
+                slack.append((100 + percent) * len(apart[-1]) - (100 - percent) * len(own))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("family"), batch.column("node"), pa.array(slack, pa.int64()),
+                 pa.array(apart, pa.list_(pa.int64()))], names=["family", "node", "slack", "apart"])
+    return run
+
+
+def _likely_links(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` of one family: certain links that join all its typical sets, and all other pairs to compare."""
+    whole = members.join(sets, "node")
+    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
+    counts = whole.select("family", "shingles").mapInArrow(_each_shingle, "family bigint, shingle bigint").groupBy(
+        "family", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    centres = counts.join(sizes, "family").where("2 * n > size").groupBy("family").agg(
+        F.collect_list("shingle").alias("centre"))
+    apart = stored(whole.join(centres, "family", "left").select("family", "node", "shingles", "centre").mapInArrow(
+        _differences(percent), "family bigint, node bigint, slack bigint, apart array<bigint>"), "apart")
+
+    typical = apart.groupBy("family").agg(F.min(F.struct("slack", "node")).alias("typical"))
+    placed = apart.join(typical, "family").select(
+        "family", "node", "slack", "apart", F.col("typical.slack").alias("least"), F.col("typical.node").alias("centre"))
+    certain = placed.where("slack + least <= 0 and node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+
+    # Of two sets to compare, the one with more slack is no typical one. Rare differences come first: sets that share
+    # enough of them share one among the first of both.
+    unlike = placed.where("slack + least > 0").groupBy("family").agg(F.min("slack").alias("unlike"))
+    open_sets = placed.join(unlike, "family").select(
+        "family", "node", "slack", "least", "unlike", F.explode("apart").alias("shingle"))
+    common = open_sets.groupBy("family", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (open_sets.join(common, ["family", "shingle"]).groupBy("family", "node", "slack", "least", "unlike")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+               .select("*", F.posexplode("shared").alias("at", "one"))
+               .select("family", "node", "slack", "least", "unlike", F.col("one.shingle").alias("shingle"),
+                       (F.size("shared") - F.col("at")).alias("left")))
+    ordered = stored(ordered, "differences")
+
+    def enough(slack):
+        return F.ceil(slack / (2 * (100 + percent)))
+
+    x = ordered.where("slack + least > 0").where(F.col("left") >= enough(F.col("slack") + F.col("least"))).alias("x")
+    y = ordered.where(F.col("left") >= enough(F.col("slack") + F.greatest("slack", "unlike"))).alias("y")
+    met = ((F.col("x.family") == F.col("y.family")) & (F.col("x.shingle") == F.col("y.shingle"))
+           & (F.struct("x.slack", "x.node") > F.struct("y.slack", "y.node"))
+           & (F.least("x.left", "y.left") >= enough(F.col("x.slack") + F.col("y.slack"))))
+    return certain, x.join(y, met).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -122,24 +201,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     keys = distinct.select("node", "signature").mapInArrow(_index, "key bigint, node bigint")
     keyed = crowded(keys)
-    sizes = distinct.select("node", "n_shingles")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        a, b = sizes.toDF("a", "size_a"), sizes.toDF("b", "size_b")
-        likely = pairs.join(a, "a").join(b, "b").where(
-            100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        return likely.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-            _links(percent), "a bigint, b bigint")
-
     needed = sent_whole(stored(distinct.join(keyed.select("node").distinct(), "node", "left_semi")
                                .select("sample.*"), "needed"), BROADCAST_ROWS)
     same = (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
     sets = stored(keyed_docs.alias("d").join(needed.alias("n"), same, "left_semi").select("text")
                   .mapInArrow(_full_sets(shingle), "node bigint, shingles binary").dropDuplicates(["node"]), "sets")
 
-    found = linked_groups(keyed, confirm)
+    certain, likely = _likely_links(stored(_families(keyed), "families"), sets, percent)
+    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    confirmed = stored(likely, "likely").join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
+        _links(percent), "a bigint, b bigint")
+    found = components(certain.union(confirmed))
     named = (distinct.join(found, "node", "left")
              .select("node", "doc_id", F.coalesce("component", "node").alias("component")))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from quotelake.llm import graph
 from quotelake.llm.decontamination import contaminated_words
 from quotelake.llm.fuzzy_lines import repeated_lines
 from quotelake.llm.near_duplicates import near_duplicates
@@ -45,6 +46,22 @@ def test_near_duplicates_in_one_large_group(spark):
     check_near_duplicates(made.edited_copies(spark))
 
 
+def test_few_pairs_of_a_large_group_are_compared(spark, monkeypatch):
+    pairs, write = [], graph.stored
+
+    def counted(df, name):
+        out = write(df, name)
+        if out.columns == ["a", "b"]:
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "stored", counted)
+    monkeypatch.setitem(near_duplicates.__globals__, "stored", counted)
+    docs = made.edited_copies(spark)
+    check_near_duplicates(docs)
+    assert sum(pairs) <= 2 * docs.count()
+
+
 def test_benchmark_passages(spark):
     docs = made.documents(spark)
     texts = made.texts()
