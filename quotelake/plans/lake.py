@@ -24,6 +24,9 @@ MONTHS = ["Year", "Month"]
 TABLES = [catalog.BRONZE_TABLE, catalog.ASSET_TABLE, catalog.TREND_TABLE, catalog.GOLD_TABLE]
 LAYOUT = dict.fromkeys(TABLES, MONTHS)
 
+#: Up to so many ticker-days to correct are sent to every executor, so that the tables they are sought in stay in place.
+BROADCAST_DAYS = 2_000_000
+
 
 def open_lake(spark: SparkSession, root: str, database: str) -> dict[str, DataFrame]:
     """The lake's tables by name. Database and tables are created if the catalog lacks them; rows stay as they are."""
@@ -67,16 +70,17 @@ def silver_days(tables: dict[str, DataFrame]) -> DataFrame:
         "TotalMarketVolume", "MarketOpening", "MarketClosing")
 
 
-def _replace(rows: DataFrame, touched: DataFrame, root: str, database: str, table: str) -> DataFrame:
+def _replace(rows: DataFrame, touched: DataFrame, root: str, database: str, table: str, by_month: bool = False) -> DataFrame:
     """Replace the months of ``table`` that ``touched`` names by ``rows``, also where none are left.
 
-    ``rows`` may come from these months: they are checkpointed first. Returns
-    the checkpointed rows.
+    ``rows`` may come from these months: they are checkpointed first. With
+    ``by_month`` they are only filtered from the table, so each task has rows of
+    few months and they are stored without a shuffle. Returns the checkpointed rows.
     """
     spark, path = rows.sparkSession, f"{root.rstrip('/')}/{table}"
     rows = rows.checkpoint(eager=True)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    layers.write_table(rows.hint("rebalance", tasks, *MONTHS), path, MONTHS, replace_partitions_only=True)
+    layers.write_table(rows if by_month else rows.hint("rebalance", tasks, *MONTHS), path, MONTHS, replace_partitions_only=True)
     for emptied in split_by_keys(touched.select(*MONTHS).distinct(), rows, MONTHS)[1].collect():
         folder = "/".join(f"{p}={'__HIVE_DEFAULT_PARTITION__' if emptied[p] is None else emptied[p]}" for p in MONTHS)
         layers.write_table(rows.limit(0).drop(*MONTHS), f"{path}/{folder}")
@@ -99,15 +103,18 @@ def recall_files(spark: SparkSession, root: str, database: str, recalled: Column
     tables = open_lake(spark, root, database)
     bronze, gone = tables[catalog.BRONZE_TABLE], F.coalesce(recalled, F.lit(False))
     keys = bronze.where(gone).select(*MONTHS, "Date", "Ticker").distinct().checkpoint(eager=True)
-    if keys.isEmpty():
+    found = keys.count()
+    if not found:
         return
     touched = layers.on_months(keys)
+    if found <= BROADCAST_DAYS:
+        keys = F.broadcast(keys)
 
     def corrected(table: str, names: list[str], fresh: DataFrame) -> DataFrame:
         others = split_by_keys(tables[table].where(touched), keys, names)[1]
         return _replace(others.unionByName(fresh, allowMissingColumns=True), keys, root, database, table)
 
-    kept = _replace(bronze.where(touched & ~gone), keys, root, database, catalog.BRONZE_TABLE)
+    kept = _replace(bronze.where(touched & ~gone), keys, root, database, catalog.BRONZE_TABLE, by_month=True)
     days = B.daily_aggregates(split_by_keys(kept, keys, ["Date", "Ticker"])[0], settle_ties="LoadedAt" in kept.columns)
     of_month = {"Year": F.year("Date"), "Month": F.month("Date")}
     silver = {table: corrected(table, ["Date", "Ticker"], fresh.withColumns(of_month))

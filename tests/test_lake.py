@@ -113,6 +113,22 @@ def test_recall_equals_a_load_without_the_files(spark, name):
     assert rows(lake.rebuild_from_bronze(spark, root, name)) == expected
 
 
+def test_recall_leaves_stored_rows_in_place_to_find_a_few_days(spark, name, monkeypatch):
+    plans, replace = {}, lake._replace
+
+    def noted(new, touched, root, database, table, **how):
+        plans[table] = new._jdf.queryExecution().executedPlan().toString()
+        return replace(new, touched, root, database, table, **how)
+
+    monkeypatch.setattr(lake, "_replace", noted)
+    root, late = folder(), dt.datetime(2024, 3, 1)
+    bad = (*_q("AAA", "2024-01-02", 2, 99, 99, 1, 98, 5, late)[:9], "bad.csv", late)
+    lake.load_quotes(spark.createDataFrame([*SMALL, bad], quotes_small(spark).schema), root, name)
+    lake.recall_files(spark, root, name, F.col("SourceFile") == "bad.csv")
+    assert set(plans) == set(lake.TABLES)
+    assert not [table for table, plan in plans.items() if "SortMergeJoin" in plan]
+
+
 def test_drift_names_each_damaged_row(spark, name):
     root = folder()
     tables = lake.load_quotes(spark.createDataFrame([*SMALL, (None, *SMALL[0][1:])], quotes_small(spark).schema), root, name)
